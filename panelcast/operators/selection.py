@@ -30,17 +30,19 @@ def anova_scores(rows: DataFrame, names: list[str]) -> DataFrame:
     """One-way ANOVA F of each feature against the label classes; constant features give NULL."""
     lf = long_features(rows, names)
     per_class = lf.groupBy("feature", "label").agg(
-        F.count("value").alias("n"), F.avg("value").alias("m"), F.var_samp("value").alias("v")
+        F.count("value").alias("n_class"), F.avg("value").alias("m"), F.var_samp("value").alias("v")
     )
-    grand = lf.groupBy("feature").agg(F.avg("value").alias("gm"), F.count("value").alias("N"))
-    j = per_class.join(grand, "feature")
+    # Per-class statistics are bounded by features x classes, so the grand mean is a window over them.
+    wf = Window.partitionBy("feature")
+    total = F.sum("n_class").over(wf)
+    j = per_class.select("*", total.alias("n_total"), (F.sum(F.col("n_class") * F.col("m")).over(wf) / total).alias("gm"))
     stats = j.groupBy("feature").agg(
-        F.sum(F.col("n") * (F.col("m") - F.col("gm")) ** 2).alias("ssb"),
-        F.sum(F.coalesce((F.col("n") - 1) * F.col("v"), F.lit(0.0))).alias("ssw"),
+        F.sum(F.col("n_class") * (F.col("m") - F.col("gm")) ** 2).alias("ssb"),
+        F.sum(F.coalesce((F.col("n_class") - 1) * F.col("v"), F.lit(0.0))).alias("ssw"),
         F.count(F.lit(1)).alias("k"),
-        F.first("N").alias("N"),
+        F.first("n_total").alias("n_total"),
     )
-    f = F.try_divide(F.col("ssb") / (F.col("k") - 1), F.col("ssw") / (F.col("N") - F.col("k")))
+    f = F.try_divide(F.col("ssb") / (F.col("k") - 1), F.col("ssw") / (F.col("n_total") - F.col("k")))
     return stats.select("feature", F.when(F.col("ssw") > 0, f).alias("f_score"))
 
 
@@ -61,15 +63,16 @@ def mutual_info_scores(rows: DataFrame, names: list[str], bins: int = 10, rel_er
     binned = lf.join(F.broadcast(edges), "feature").select(
         "feature", "label", F.size(F.filter("edges", lambda e: e <= F.col("value"))).alias("bin")
     )
-    joint = binned.groupBy("feature", "bin", "label").agg(F.count(F.lit(1)).alias("n"))
+    joint = binned.groupBy("feature", "bin", "label").agg(F.count(F.lit(1)).alias("n_joint"))
     wf = Window.partitionBy("feature")
     j = joint.select(
         "*",
-        F.sum("n").over(wf).alias("N"),
-        F.sum("n").over(Window.partitionBy("feature", "bin")).alias("nb"),
-        F.sum("n").over(Window.partitionBy("feature", "label")).alias("nl"),
+        F.sum("n_joint").over(wf).alias("n_total"),
+        F.sum("n_joint").over(Window.partitionBy("feature", "bin")).alias("n_bin"),
+        F.sum("n_joint").over(Window.partitionBy("feature", "label")).alias("n_label"),
     )
-    term = (F.col("n") / F.col("N")) * F.log((F.col("n") * F.col("N")) / (F.col("nb") * F.col("nl")))
+    nj, nt = F.col("n_joint"), F.col("n_total")
+    term = (nj / nt) * F.log((nj * nt) / (F.col("n_bin") * F.col("n_label")))
     return j.groupBy("feature").agg(F.sum(term).alias("mi"))
 
 

@@ -83,16 +83,16 @@ def ingest_articles(raw: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
 def dedupe_articles(articles: DataFrame) -> DataFrame:
     """One row per (ticker, url): the earliest landing, ties broken by the smallest ``article_id``.
 
-    ``articles`` must carry ``fetched_at``.  An aggregate of
-    ``min(struct(fetched_at, article_id, ...))`` is combined map-side, so a
-    heavily covered ticker never sends all its hits to one task.
+    ``articles`` must carry ``fetched_at``.  ``min_by`` over the ordering key
+    ``(fetched_at, article_id)`` is combined map-side, so a heavily covered
+    ticker never sends all its hits to one task.
     """
-    rest = [c for c in articles.columns if c not in ("ticker", "url", "fetched_at", "article_id")]
-    first = F.min(F.struct("fetched_at", "article_id", *rest)).alias("m")
+    rest = [c for c in articles.columns if c not in ("ticker", "url")]
+    first = F.min_by(F.struct(*rest), F.struct("fetched_at", "article_id")).alias("m")
     out = articles.groupBy("ticker", "url").agg(first)
     return out.select(
         F.col("m.article_id").alias("article_id"), "ticker", "url",
-        *[F.col("m." + c).alias(c) for c in rest], F.col("m.fetched_at").alias("fetched_at"),
+        *[F.col("m." + c).alias(c) for c in rest if c != "article_id"],
     )
 
 

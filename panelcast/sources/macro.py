@@ -108,12 +108,3 @@ def macro_calendar(values: DataFrame, start: str, end: str) -> DataFrame:
     out = days.join(vix, "date", "left").join(yield_spread(values), "date", "left").join(dxy, "date", "left")
     keep = F.col("vix").isNotNull() | F.col("rate_10y").isNotNull() | F.col("dxy").isNotNull()
     return out.where(keep).select(*MACRO_COLUMNS)
-
-
-def upsert_coalesce(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge where only non-null incoming values overwrite; keys on one side are kept as they are."""
-    values = [c for c in stored.columns if c not in keys]
-    s = stored.select(*keys, *[F.col(c).alias("s_" + c) for c in values])
-    i = incoming.select(*keys, *[F.col(c).alias("i_" + c) for c in values])
-    merged = s.join(i, keys, "full")
-    return merged.select(*keys, *[F.coalesce(F.col("i_" + c), F.col("s_" + c)).alias(c) for c in values])

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared work folder: ``spark.checkpoint.dir``, else the SQL warehouse folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared work folder the cluster names in ``spark.checkpoint.dir``.
+
+    Falls back to the RDD checkpoint folder set on the context; with neither
+    set there is no folder every executor can reach, so the job stops.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise RuntimeError("spark.checkpoint.dir is not set: stored tables need a folder shared by all executors")
     return root.rstrip("/")
 
 
@@ -55,6 +57,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def stage(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` unless a committed table is already there, then read the table.
+
+    A run restarted after a stop finds the stages it already committed and
+    skips them; a stage that stopped half-way has no ``_SUCCESS`` marker and
+    is rewritten from scratch (overwrite mode replaces the partial files).
+    """
+    if not table_exists(spark, path):
+        write_table(df, path, partition_by)
+    return read_table(spark, path)
+
+
 def persist_and_reload(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` and return the table read back, which cuts the plan's lineage."""
     write_table(df, path, partition_by)
