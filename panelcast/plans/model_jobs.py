@@ -56,6 +56,16 @@ def feature_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_set(spark, data_dir)
 
 
+def stored_training_set(spark: SparkSession, data_dir: str, target: str = "forward") -> DataFrame:
+    """The training rows written once to the shared folder and read back.
+
+    Model fits pass over their input many times; reading a written table
+    keeps them from recomputing the windowed feature plan on every pass.
+    """
+    path = storage.new_run_root(spark, "training_set") + "/rows"
+    return storage.persist_and_reload(spark, training_set(spark, data_dir, target), path)
+
+
 def feature_columns(rows: DataFrame) -> list[str]:
     return [c for c in rows.columns if c not in ("ticker", "date", "label")]
 
@@ -85,14 +95,14 @@ def fold_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pooled boosted-tree classifier over all training rows; the rows with its probability."""
-    rows = training_set(spark, data_dir)
+    rows = stored_training_set(spark, data_dir)
     names = feature_columns(rows)
     model = md.train_classifier(rows, names, DEFAULTS.model)
     return md.positive_probability(model, rows).select(*KEYS, "label", "probability")
 
 
 def calibrate(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    rows = training_set(spark, data_dir)
+    rows = stored_training_set(spark, data_dir)
     names = feature_columns(rows)
     model = md.calibrated_classifier(rows, names, DEFAULTS.model, method, parallelism=3)
     return model.raw_and_calibrated(rows.select(*KEYS, "label", *names)).select(*KEYS, "label", "raw", "calibrated")
@@ -137,7 +147,7 @@ def train_walk_forward(spark: SparkSession, data_dir: str, model_dir: str | None
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 3, seed: int = 42) -> DataFrame:
     """Seeded random search over the boosted-tree space; one row per trial with its mean 3-fold AUC."""
-    rows = training_set(spark, data_dir)
+    rows = stored_training_set(spark, data_dir)
     _, table = tune(spark, rows, feature_columns(rows), n_trials, seed, DEFAULTS.model)
     return table
 
@@ -241,7 +251,7 @@ def generate_outlooks(spark: SparkSession, data_dir: str, as_of: str | None = No
 
 def model_store(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Save the pooled classifier with its features, time and metrics; reload it and score with both."""
-    rows = training_set(spark, data_dir)
+    rows = stored_training_set(spark, data_dir)
     names = feature_columns(rows)
     model = md.train_classifier(rows, names, DEFAULTS.model)
     scored = md.positive_probability(model, rows)
