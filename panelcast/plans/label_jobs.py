@@ -15,6 +15,7 @@ from panelcast.operators.dataset import join_labels
 from panelcast.plans import inputs
 from panelcast.sources import storage
 from panelcast.sources.merges import upsert_columns as patch_columns
+from panelcast.sources.prices import PRICES_SQL
 
 KEYS = ["ticker", "date"]
 BARRIER_COLUMNS = ["triple_barrier_label", "triple_barrier_outcome", "barrier_return", "days_to_exit"]
@@ -68,3 +69,63 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per forward label class, plus the count of non-null barrier labels (label NULL)."""
     rows = join_labels(inputs.market(spark, data_dir).select(*KEYS), forward_labels(spark, data_dir), "2012-01-01", "2026-12-31")
     return lb.label_distribution(rows, barriers(spark, data_dir)).select(F.col("label").cast("int"), F.col("rows").cast("long"))
+
+
+# ---- DuckDB statements of the same results, over views of the landed tables ----------------
+
+_PX = f"""
+prices AS ({PRICES_SQL}),
+px AS (SELECT ticker, date, high, low, adj_close AS p FROM prices WHERE ticker <> 'IDXW')"""
+
+
+def _ahead(x: str, h: int) -> str:
+    """(x h rows ahead - x) / x over the window ``w``; NULL without h following rows or for a zero x."""
+    return f"CASE WHEN {x} <> 0 THEN (lead({x}, {h}) OVER w - {x}) / {x} END"
+
+
+FORWARD_RETURN_LABELS_SQL = f"""
+WITH {_PX},
+f AS (SELECT ticker, date, {_ahead("p", 63)} AS forward_return_63d, {_ahead("p", 84)} AS forward_return_84d
+      FROM px WINDOW w AS (PARTITION BY ticker ORDER BY date))
+SELECT *, CAST(forward_return_63d > 0 AS INTEGER) AS label_horizon_63d,
+          CAST(forward_return_84d > 0 AS INTEGER) AS label_horizon_84d
+FROM f
+"""
+
+FORWARD_LABELS_SQL = f"""
+WITH {_PX},
+bench AS (SELECT date, adj_close AS b FROM prices WHERE ticker = 'IDXW'),
+j AS (SELECT px.ticker, px.date, px.p, bench.b FROM px JOIN bench USING (date)),
+f AS (SELECT ticker, date, {_ahead("p", 63)} AS forward_return_63d, {_ahead("p", 84)} AS forward_return_84d,
+             {_ahead("b", 63)} AS benchmark_return_63d, {_ahead("b", 84)} AS benchmark_return_84d
+      FROM j WINDOW w AS (PARTITION BY ticker ORDER BY date))
+SELECT *, CAST(forward_return_63d > benchmark_return_63d AS INTEGER) AS label_horizon_63d,
+          CAST(forward_return_84d > benchmark_return_84d AS INTEGER) AS label_horizon_84d
+FROM f
+"""
+
+RELATIVE_RETURN_LABELS_SQL = f"""
+SELECT ticker, date, benchmark_return_63d, benchmark_return_84d, label_horizon_63d, label_horizon_84d
+FROM ({FORWARD_LABELS_SQL})
+"""
+
+BARRIER_LABELS_SQL = f"""
+WITH {_PX},
+n AS (SELECT ticker, date, p,
+             list(high) OVER f AS hs, list(low) OVER f AS ls, list(date) OVER f AS ds,
+             lead(p, 63) OVER w AS p_end, lead(date, 63) OVER w AS d_end
+      FROM px WINDOW w AS (PARTITION BY ticker ORDER BY date),
+                     f AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 63 FOLLOWING)),
+h AS (SELECT *, coalesce(list_position(list_transform(hs, x -> x >= p * 1.05), true), 0) AS i_up,
+                coalesce(list_position(list_transform(ls, x -> x <= p * 0.97), true), 0) AS i_dn,
+                len(hs) = 63 AS full_ FROM n),
+o AS (SELECT *, i_up > 0 AND (i_dn = 0 OR i_up <= i_dn) AS profit, i_dn > 0 AS stop FROM h)
+SELECT ticker, date,
+  CASE WHEN full_ THEN CASE WHEN profit THEN 1 WHEN stop THEN -1 ELSE 0 END END AS triple_barrier_label,
+  CASE WHEN full_ THEN CASE WHEN profit THEN 'profit' WHEN stop THEN 'stop' ELSE 'time' END END AS triple_barrier_outcome,
+  CASE WHEN full_ THEN CASE WHEN profit THEN 0.05 WHEN stop THEN -0.03
+                            ELSE CASE WHEN p <> 0 THEN (p_end - p) / p END END END AS barrier_return,
+  CASE WHEN full_ THEN CAST(date_diff('day', date,
+       CASE WHEN profit THEN ds[i_up] WHEN stop THEN ds[i_dn] ELSE d_end END) AS INTEGER) END AS days_to_exit
+FROM o
+"""

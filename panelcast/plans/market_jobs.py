@@ -20,7 +20,7 @@ from panelcast.operators.macro_features import macro_flags
 from panelcast.plans import inputs
 from panelcast.sources import storage
 from panelcast.sources.merges import upsert_replace as replace_rows
-from panelcast.sources.prices import PRICE_COLUMNS, latest_bars, parse_bars, quarantined_bars, series_scan as scan
+from panelcast.sources.prices import PRICES_SQL, PRICE_COLUMNS, latest_bars, parse_bars, quarantined_bars, series_scan as scan
 
 KEYS = ["ticker", "date"]
 
@@ -151,3 +151,139 @@ def union_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     mom = momentum(spark, data_dir)
     flags = macro_flags(inputs.macro(spark, data_dir)).withColumn("ticker", F.lit(None).cast("string"))
     return union_by_name(mom, flags)
+
+
+# ---- DuckDB statements of the same results, over views of the landed tables ----------------
+
+# Non-benchmark prices with p = adj_close and the per-ticker row window ``w``.
+_PX = f"""
+prices AS ({PRICES_SQL}),
+px AS (SELECT ticker, date, high, low, adj_close AS p, volume FROM prices WHERE ticker <> 'IDXW')"""
+
+_W = "WINDOW w AS (PARTITION BY ticker ORDER BY date)"
+
+
+def _rows(n: int) -> str:
+    return f"(PARTITION BY ticker ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+def _roll(fn: str, x: str, n: int) -> str:
+    return f"CASE WHEN count({x}) OVER {_rows(n)} = {n} THEN {fn}({x}) OVER {_rows(n)} END"
+
+
+def _div(a: str, b: str) -> str:
+    return f"CASE WHEN ({b}) <> 0 THEN ({a}) / ({b}) END"
+
+
+PANEL_COVERAGE_SQL = f"""
+WITH prices AS ({PRICES_SQL})
+SELECT ticker, count(*) AS rows, min(date) AS first_date, max(date) AS last_date
+FROM prices GROUP BY ROLLUP (ticker)
+"""
+
+SERIES_SCAN_SQL = f"""
+WITH prices AS ({PRICES_SQL})
+SELECT ticker, date, adj_close, volume FROM prices
+WHERE ticker IN (SELECT ticker FROM universe) AND date >= DATE '2015-01-01'
+ORDER BY ticker, date
+"""
+
+LATEST_PRICE_SQL = f"""
+WITH prices AS ({PRICES_SQL})
+SELECT ticker, max(date) AS price_date,
+       CASE WHEN arg_max(adj_close, date) <> 0 THEN arg_max(adj_close, date) END AS current_price
+FROM prices WHERE date <= DATE '2025-06-30' GROUP BY ticker
+"""
+
+MOMENTUM_SQL = f"""
+WITH {_PX},
+f AS (SELECT *, last_value(p IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS pf FROM px)
+SELECT ticker, date,
+  {_div("pf", "lag(pf, 20) OVER w")} - 1 AS return_20d,
+  {_div("pf", "lag(pf, 63) OVER w")} - 1 AS return_63d,
+  {_div("pf", "lag(pf, 126) OVER w")} - 1 AS return_126d,
+  CASE WHEN p > 0 AND lag(p, 20) OVER w > 0 THEN ln(p / lag(p, 20) OVER w) END AS log_return_20d,
+  CASE WHEN p > 0 AND lag(p, 63) OVER w > 0 THEN ln(p / lag(p, 63) OVER w) END AS log_return_63d,
+  CASE WHEN p > 0 AND lag(p, 126) OVER w > 0 THEN ln(p / lag(p, 126) OVER w) END AS log_return_126d
+FROM f {_W}
+"""
+
+TREND_SQL = f"""
+WITH {_PX},
+m AS (SELECT *, {_roll("avg", "p", 20)} AS ma_20d, {_roll("avg", "p", 63)} AS ma_63d, {_roll("avg", "p", 200)} AS ma_200d FROM px)
+SELECT ticker, date, ma_20d, ma_63d, ma_200d,
+  {_div("p - ma_20d", "ma_20d")} AS price_vs_ma_20d,
+  {_div("p - ma_63d", "ma_63d")} AS price_vs_ma_63d,
+  {_div("p - ma_200d", "ma_200d")} AS price_vs_ma_200d,
+  {_div("ma_20d - lag(ma_20d, 5) OVER w", "lag(ma_20d, 5) OVER w")} AS ma_slope_20d,
+  {_div("ma_63d - lag(ma_63d, 5) OVER w", "lag(ma_63d, 5) OVER w")} AS ma_slope_63d,
+  {_div("ma_200d - lag(ma_200d, 5) OVER w", "lag(ma_200d, 5) OVER w")} AS ma_slope_200d
+FROM m {_W}
+"""
+
+MA_CROSSOVER_SQL = f"""
+WITH {_PX},
+m AS (SELECT *, {_roll("avg", "p", 20)} AS ma_20d, {_roll("avg", "p", 63)} AS ma_63d FROM px)
+SELECT ticker, date, {_div("ma_20d - ma_63d", "ma_63d")} AS ma_cross_20_63,
+       CASE WHEN ma_20d > ma_63d THEN 1 ELSE 0 END AS ma_cross_signal
+FROM m
+"""
+
+REALIZED_VOLATILITY_SQL = f"""
+WITH {_PX},
+f AS (SELECT *, last_value(p IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS pf FROM px),
+r AS (SELECT *, {_div("pf", "lag(pf, 1) OVER w")} - 1 AS r1 FROM f {_W})
+SELECT ticker, date, {_roll("stddev_samp", "r1", 20)} * sqrt(252) AS volatility_20d,
+       {_roll("stddev_samp", "r1", 63)} * sqrt(252) AS volatility_63d
+FROM r
+"""
+
+HIGH_LOW_RANGE_SQL = f"""
+WITH {_PX},
+x AS (SELECT *, {_div("high - low", "p")} AS hl FROM px)
+SELECT ticker, date, {_roll("avg", "hl", 20)} AS hl_range_20d, {_roll("avg", "hl", 63)} AS hl_range_63d FROM x
+"""
+
+DRAWDOWN_SQL = f"""
+WITH {_PX},
+k AS (SELECT *, max(p) OVER {_rows(252)} AS peak FROM px),
+d AS (SELECT *, {_div("p - peak", "peak")} AS drawdown FROM k)
+SELECT ticker, date, drawdown, {_roll("min", "drawdown", 252)} AS max_drawdown_252d FROM d
+"""
+
+DAYS_SINCE_PEAK_SQL = f"""
+WITH {_PX},
+n AS (SELECT *, row_number() OVER w AS rn FROM px {_W}),
+k AS (SELECT *, max(p) OVER {_rows(252)} AS peak,
+             arg_max(rn, {{'p': p, 'neg': -rn}}) OVER {_rows(252)} AS peak_rn FROM n)
+SELECT ticker, date, CAST(CASE WHEN rn < 252 THEN 0 WHEN peak IS NOT NULL THEN rn - peak_rn END AS INTEGER) AS days_since_peak
+FROM k
+"""
+
+RELATIVE_STRENGTH_SQL = f"""
+WITH {_PX},
+bench AS (SELECT date, adj_close AS b FROM prices WHERE ticker = 'IDXW'),
+j AS (SELECT px.ticker, px.date, px.p, bench.b FROM px JOIN bench USING (date)),
+jf AS (SELECT *, last_value(p IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS pj,
+                 last_value(b IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS bj FROM j),
+jd AS (SELECT *, ({_div("pj", "lag(pj, 1) OVER w")} - 1) - ({_div("bj", "lag(bj, 1) OVER w")} - 1) AS d FROM jf {_W}),
+jr AS (SELECT ticker, date, {_roll("sum", "d", 20)} AS r20, {_roll("sum", "d", 63)} AS r63, {_roll("sum", "d", 126)} AS r126 FROM jd)
+SELECT px.ticker, px.date, coalesce(jr.r20, 0) AS relative_return_20d, coalesce(jr.r63, 0) AS relative_return_63d,
+       coalesce(jr.r126, 0) AS relative_return_126d
+FROM px ASOF LEFT JOIN jr ON px.ticker = jr.ticker AND px.date >= jr.date
+"""
+
+LIQUIDITY_SQL = f"""
+WITH {_PX},
+f AS (SELECT *, p * volume AS dv,
+             CAST(last_value(volume IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS vf
+      FROM px)
+SELECT ticker, date,
+  {_roll("avg", "dv", 20)} AS avg_dollar_volume_20d, {_roll("avg", "dv", 63)} AS avg_dollar_volume_63d,
+  {_div("vf", "lag(vf, 20) OVER w")} - 1 AS volume_change_20d, {_div("vf", "lag(vf, 63) OVER w")} - 1 AS volume_change_63d,
+  {_div("volume", _roll("avg", "volume", 20))} AS volume_ratio_20d, {_div("volume", _roll("avg", "volume", 63))} AS volume_ratio_63d
+FROM f {_W}
+"""
+
+# Stored rows replaced by every later delivery equal the table resolved from all deliveries at once.
+UPSERT_REPLACE_SQL = PRICES_SQL
