@@ -116,8 +116,8 @@ n AS (SELECT ticker, date, p,
              lead(p, 63) OVER w AS p_end, lead(date, 63) OVER w AS d_end
       FROM px WINDOW w AS (PARTITION BY ticker ORDER BY date),
                      f AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 63 FOLLOWING)),
-h AS (SELECT *, coalesce(list_position(list_transform(hs, x -> x >= p * 1.05), true), 0) AS i_up,
-                coalesce(list_position(list_transform(ls, x -> x <= p * 0.97), true), 0) AS i_dn,
+h AS (SELECT *, coalesce(list_position(list_transform(hs, lambda x: x >= p * 1.05), true), 0) AS i_up,
+                coalesce(list_position(list_transform(ls, lambda x: x <= p * 0.97), true), 0) AS i_dn,
                 len(hs) = 63 AS full_ FROM n),
 o AS (SELECT *, i_up > 0 AND (i_dn = 0 OR i_up <= i_dn) AS profit, i_dn > 0 AS stop FROM h)
 SELECT ticker, date,

@@ -255,7 +255,7 @@ DAYS_SINCE_PEAK_SQL = f"""
 WITH {_PX},
 n AS (SELECT *, row_number() OVER w AS rn FROM px {_W}),
 k AS (SELECT *, max(p) OVER {_rows(252)} AS peak,
-             arg_max(rn, {{'p': p, 'neg': -rn}}) OVER {_rows(252)} AS peak_rn FROM n)
+             arg_max(rn, CASE WHEN p IS NOT NULL THEN {{'p': p, 'neg': -rn}} END) OVER {_rows(252)} AS peak_rn FROM n)
 SELECT ticker, date, CAST(CASE WHEN rn < 252 THEN 0 WHEN peak IS NOT NULL THEN rn - peak_rn END AS INTEGER) AS days_since_peak
 FROM k
 """

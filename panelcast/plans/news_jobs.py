@@ -26,6 +26,7 @@ from panelcast.plans import inputs
 from panelcast.sources import articles as ar
 from panelcast.sources import storage
 from panelcast.sources.merges import upsert_replace
+from panelcast.sources.universe import UNIVERSE_MERGE_SQL
 from panelcast.sources.universe import universe_merge as merge_universe
 
 KEYS = ["ticker", "date"]
@@ -131,3 +132,55 @@ def features_as_of(matrix: DataFrame, as_of: str = "2025-06-30") -> DataFrame:
 
 
 ALL_FEATURES = sorted(set(market_names(DEFAULTS.market)) | set(st.MEDIA_FEATURES) | set(MACRO_FEATURES))
+
+
+# ---- DuckDB statements of the same results, over views of the landed tables ----------------
+
+# The article table: every landed hit whose seen_at parses in one of the four accepted forms (UTC).
+ARTICLES_SQL = r"""
+WITH p AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(seen_at, '\d{8}T\d{6}Z') THEN try_strptime(seen_at, '%Y%m%dT%H%M%SZ')
+    WHEN regexp_full_match(seen_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z') THEN try_strptime(seen_at, '%Y-%m-%dT%H:%M:%SZ')
+    WHEN regexp_full_match(seen_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(seen_at, '%Y-%m-%d %H:%M:%S')
+    WHEN regexp_full_match(seen_at, '\d{4}-\d{2}-\d{2}') THEN try_strptime(seen_at, '%Y-%m-%d')
+  END AS ts
+  FROM raw_articles
+)
+SELECT article_id, query_ticker AS ticker, ts AS datetime, CAST(ts AS DATE) AS date, title, url,
+       source_domain AS source, language, source_country AS country, fetched_at
+FROM p WHERE ts IS NOT NULL
+"""
+
+INGEST_ARTICLES_SQL = f"""
+SELECT article_id, ticker, datetime, date, title, url, source, language, country FROM ({ARTICLES_SQL})
+"""
+
+DEDUPE_ARTICLES_SQL = f"""
+SELECT article_id, ticker, url, datetime, date, title, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, url ORDER BY fetched_at, article_id) AS rn FROM ({ARTICLES_SQL})
+) WHERE rn = 1
+"""
+
+SCORABLE_ARTICLES_SQL = f"SELECT article_id, ticker, date, title FROM ({ARTICLES_SQL}) WHERE title IS NOT NULL"
+
+# Stored rows plus the later batch, duplicates kept: every parsed row once.
+ARTICLE_APPEND_SQL = f"SELECT article_id, ticker, url, date FROM ({ARTICLES_SQL})"
+
+# Alias tagging: case-folded text with white-space runs collapsed; a match needs a non-letter,
+# non-digit character or an end of text on both sides of the alias phrase.
+TAG_ARTICLES_SQL = rf"""
+WITH a AS (
+  SELECT article_id, regexp_replace(replace(lower(title), 'ß', 'ss'), '[\s\p{{Z}}]+', ' ', 'g') AS text
+  FROM ({ARTICLES_SQL}) WHERE title IS NOT NULL
+), al AS (
+  SELECT DISTINCT ticker, alias, trim(regexp_replace(replace(lower(alias), 'ß', 'ss'), '[\s\p{{Z}}]+', ' ', 'g')) AS norm
+  FROM (SELECT ticker, unnest(aliases) AS alias FROM universe WHERE aliases IS NOT NULL)
+  WHERE alias IS NOT NULL AND trim(alias) <> ''
+), hits AS (
+  SELECT a.article_id, al.ticker, al.alias FROM a JOIN al
+    ON contains(a.text, al.norm) AND regexp_matches(a.text, '(^|[^\p{{L}}\p{{N}}])' || regexp_escape(al.norm) || '($|[^\p{{L}}\p{{N}}])')
+)
+SELECT article_id, ticker, arg_min(alias, (-length(alias), alias)) AS matched_alias
+FROM hits GROUP BY article_id, ticker
+"""

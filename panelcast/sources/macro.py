@@ -27,7 +27,7 @@ WITH q AS (
   FROM macro_quotes
   WHERE close IS NOT NULL AND NOT isnan(close)
 ), daily AS (
-  SELECT symbol, date, arg_max(close, fetched_at) AS value FROM q WHERE date IS NOT NULL GROUP BY symbol, date
+  SELECT symbol, date, arg_max(close, (fetched_at, close)) AS value FROM q WHERE date IS NOT NULL GROUP BY symbol, date
 ), chosen AS (
   SELECT series, arg_min(m.symbol, priority) AS symbol
   FROM macro_series_map m WHERE m.symbol IN (SELECT symbol FROM daily) GROUP BY series

@@ -18,7 +18,8 @@ from panelcast.functions import latest_per_key, leading_date, nan_to_null
 PRICE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "adj_close", "volume"]
 _VALUES = ["open", "high", "low", "close", "volume"]
 
-# Oracle of ingest_prices for DuckDB over the landed table ``raw_bars``.
+# Oracle of ingest_prices for DuckDB over the landed table ``raw_bars``.  Deliveries landed at the
+# same instant are ordered by their values, largest first, as the struct maximum in Spark does.
 PRICES_SQL = """
 WITH parsed AS (
   SELECT DISTINCT ticker, TRY_CAST(SUBSTR(bar_ts, 1, 10) AS DATE) AS date,
@@ -30,7 +31,9 @@ WITH parsed AS (
   FROM raw_bars
   WHERE regexp_full_match(SUBSTR(bar_ts, 1, 10), '\\d{4}-\\d{2}-\\d{2}')
 ), ranked AS (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC) AS rn
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, open DESC NULLS LAST,
+                               high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
+                               volume DESC NULLS LAST) AS rn
   FROM parsed WHERE date IS NOT NULL
 )
 SELECT ticker, date, open, high, low, close, close AS adj_close, volume

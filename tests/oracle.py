@@ -22,8 +22,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return [_norm(x) for x in v.tolist()]
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
