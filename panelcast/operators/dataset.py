@@ -21,17 +21,24 @@ SPLITS = ("train", "validation", "test")
 
 
 def join_labels(features: DataFrame, labels: DataFrame, start: str | None, end: str | None,
-                target: str = "forward", horizon: int = 63) -> DataFrame:
+                target: str = "forward", horizon: int = 63, same_rows: bool = False) -> DataFrame:
     """Features inner-joined with labels in an inclusive date range, with the target as ``label``.
 
     ``target="forward"`` uses ``label_horizon_{horizon}d``; ``"barrier"`` is 1
-    when the barrier label is 1 and 0 otherwise.  Rows with no target are dropped.
+    when the barrier label is 1 and 0 otherwise.  Rows with no target are dropped.  With ``same_rows``
+    the label columns sit on the feature rows already (one DataFrame
+    computed in one pass), so no join is planned.
     """
     if target == "barrier":
-        lab = labels.select(*KEYS, F.when(F.col("triple_barrier_label") == 1, 1).otherwise(0).cast("int").alias("label"))
+        target_col = F.when(F.col("triple_barrier_label") == 1, 1).otherwise(0).cast("int").alias("label")
     else:
-        lab = labels.select(*KEYS, F.col(f"label_horizon_{horizon}d").cast("int").alias("label"))
-    rows = features.join(lab, KEYS, "inner").where(F.col("label").isNotNull())
+        target_col = F.col(f"label_horizon_{horizon}d").cast("int").alias("label")
+    if same_rows:
+        names = [c for c in features.columns if c not in KEYS]
+        rows = labels.select(*KEYS, *names, target_col).where(F.col("label").isNotNull())
+    else:
+        lab = labels.select(*KEYS, target_col)
+        rows = features.join(lab, KEYS, "inner").where(F.col("label").isNotNull())
     if start is not None:
         rows = rows.where(F.col("date") >= F.to_date(F.lit(start)))
     if end is not None:

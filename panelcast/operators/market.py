@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.config import MarketConfig
+from panelcast.config import LabelConfig, MarketConfig
 from panelcast.functions import ffill, flag, roll, safe_div, sized_broadcast, trailing
 
 FAMILIES = ("momentum", "trend", "ma_crossover", "volatility", "hl_range", "drawdown", "relative", "liquidity")
@@ -56,13 +56,22 @@ def market_features(
     prices: DataFrame,
     cfg: MarketConfig = MarketConfig(),
     families: tuple[str, ...] = FAMILIES,
+    labels: LabelConfig | None = None,
 ) -> DataFrame:
     """Market features for every non-benchmark price row, all tickers at once.
 
     ``prices`` is the canonical price table.  Returns ``ticker, date`` and
     the columns of the requested families (all 33 by default).
+
+    With ``labels`` the forward labels against the benchmark are added in
+    the same pass: ``forward_return_{h}d``, ``benchmark_return_{h}d`` and
+    ``label_horizon_{h}d`` looking ``h`` rows ahead over the dates both
+    trade, NULL on dates the benchmark lacks.  Training rows then need no
+    join of a feature table with a label table.
     """
     fam = set(families)
+    if labels is not None:
+        fam.add("relative")
     w = Window.partitionBy("ticker").orderBy("date")
     wj = Window.partitionBy("ticker", "in_bench").orderBy("date")
     dd_n = cfg.drawdown_window
@@ -79,7 +88,28 @@ def market_features(
             "in_bench", F.coalesce(F.col("in_bench"), F.lit(False))
         )
 
-    # Layer 1: per-row inputs and forward fills.
+    # The windows over benchmark-aligned rows (partitioned by ticker and
+    # in_bench) run first, one after another, then every window over the
+    # ticker's whole history: the panel is sorted twice, not once per layer.
+    if "relative" in fam:
+        # Relative strength on the dates both trade: forward-filled prices,
+        # one-row return differences, then their full-frame rolling sums.
+        df = panel.select(F.col("*"), ffill("p", wj).alias("pj"), ffill("b", wj).alias("bj"))
+        df = df.select(
+            F.col("*"),
+            F.when(F.col("in_bench"), _lagged_ratio(F.col("pj"), 1, wj) - _lagged_ratio(F.col("bj"), 1, wj)).alias("d"),
+        )
+        ahead = []
+        for h in labels.horizons if labels is not None else ():
+            ahead.append(F.when(F.col("in_bench"), _ahead(F.col("p"), h, wj)).alias(f"forward_return_{h}d"))
+            ahead.append(F.when(F.col("in_bench"), _ahead(F.col("b"), h, wj)).alias(f"benchmark_return_{h}d"))
+        df = df.select(
+            F.col("*"), *[F.when(F.col("in_bench"), roll(F.sum, "d", n, wj)).alias(f"rr_{n}") for n in cfg.momentum_windows],
+            *ahead,
+        )
+        panel = df.drop("pj", "bj", "d")
+
+    # Layer 1: per-row inputs, forward fills and relative strength carried to every price row.
     l1 = [
         F.col("*"),
         ffill("p", w).alias("pf"),
@@ -89,7 +119,9 @@ def market_features(
         (F.col("p") * F.col("volume")).alias("dv"),
     ]
     if "relative" in fam:
-        l1 += [ffill("p", wj).alias("pj"), ffill("b", wj).alias("bj")]
+        rr = F.struct(*[F.col(f"rr_{n}").alias(f"v{n}") for n in cfg.momentum_windows])
+        carried = F.last(F.when(F.col("in_bench"), rr), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        l1.append(carried.alias("rr_carried"))
     df = panel.select(*l1)
 
     # Layer 2: lags and rolling statistics of layer-1 columns.
@@ -114,12 +146,6 @@ def market_features(
         F.max("p").over(frame).alias("peak"),
         F.max(F.struct(F.col("p"), (-F.col("rn")).alias("neg_rn"))).over(frame).alias("peak_at"),
     ]
-    if "relative" in fam:
-        l2.append(
-            F.when(
-                F.col("in_bench"), _lagged_ratio(F.col("pj"), 1, wj) - _lagged_ratio(F.col("bj"), 1, wj)
-            ).alias("d")
-        )
     df = df.select(*l2)
 
     # Layer 3: features of layer-2 columns.
@@ -140,25 +166,26 @@ def market_features(
         .cast("int")
         .alias("days_since_peak")
     )
-    if "relative" in fam:
-        for n in cfg.momentum_windows:
-            l3.append(F.when(F.col("in_bench"), roll(F.sum, "d", n, wj)).alias(f"rr_{n}"))
     df = df.select(*l3)
 
-    # Layer 4: the drawdown minimum and relative strength carried to every price row.
-    l4 = [F.col("*"), roll(F.min, "drawdown", dd_n, w).alias("max_drawdown_252d")]
-    if "relative" in fam:
-        rr = F.struct(*[F.col(f"rr_{n}").alias(f"v{n}") for n in cfg.momentum_windows])
-        carried = F.last(F.when(F.col("in_bench"), rr), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-        l4.append(carried.alias("rr_carried"))
-    df = df.select(*l4)
+    # Layer 4: the drawdown minimum.
+    df = df.select(F.col("*"), roll(F.min, "drawdown", dd_n, w).alias("max_drawdown_252d"))
 
     if "relative" in fam:
         for n in cfg.momentum_windows:
             df = df.withColumn(f"relative_return_{n}d", F.coalesce(F.col(f"rr_carried.v{n}"), F.lit(0.0)))
 
-    wanted = [c for c in feature_names(cfg) if _family_of(c) in fam]
-    return df.select("ticker", "date", *wanted)
+    wanted = [c for c in feature_names(cfg) if _family_of(c) in set(families)]
+    label_cols = []
+    for h in labels.horizons if labels is not None else ():
+        fr, br = F.col(f"forward_return_{h}d"), F.col(f"benchmark_return_{h}d")
+        label_cols += [fr, br, F.when(fr.isNotNull() & br.isNotNull(), (fr > br).cast("int")).alias(f"label_horizon_{h}d")]
+    return df.select("ticker", "date", *wanted, *label_cols)
+
+
+def _ahead(x: F.Column, h: int, w) -> F.Column:
+    """(x h rows ahead - x) / x; NULL when fewer than h rows follow or a price is NULL or zero."""
+    return F.when(x != 0, safe_div(F.lead(x, h).over(w) - x, x))
 
 
 def _family_of(name: str) -> str:

@@ -287,3 +287,27 @@ FROM f {_W}
 
 # Stored rows replaced by every later delivery equal the table resolved from all deliveries at once.
 UPSERT_REPLACE_SQL = PRICES_SQL
+
+BUILD_MARKET_FEATURES_SQL = f"""
+SELECT m.ticker, m.date, m.return_20d, t.ma_200d, v.volatility_20d, r.relative_return_63d, d.drawdown,
+       p.days_since_peak, c.ma_cross_signal
+FROM ({MOMENTUM_SQL}) m
+JOIN ({TREND_SQL}) t USING (ticker, date)
+JOIN ({REALIZED_VOLATILITY_SQL}) v USING (ticker, date)
+JOIN ({RELATIVE_STRENGTH_SQL}) r USING (ticker, date)
+JOIN ({DRAWDOWN_SQL}) d USING (ticker, date)
+JOIN ({DAYS_SINCE_PEAK_SQL}) p USING (ticker, date)
+JOIN ({MA_CROSSOVER_SQL}) c USING (ticker, date)
+"""
+
+SNAPSHOT_AS_OF_SQL = f"""
+WITH f AS (
+  SELECT m.ticker, m.date, m.return_20d, m.return_63d, m.return_126d, t.ma_20d, t.ma_63d, t.ma_200d,
+         v.volatility_20d, v.volatility_63d
+  FROM ({MOMENTUM_SQL}) m JOIN ({TREND_SQL}) t USING (ticker, date) JOIN ({REALIZED_VOLATILITY_SQL}) v USING (ticker, date)
+  WHERE m.date <= DATE '2024-06-28'
+), r AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM f)
+SELECT ticker, date AS feature_date, return_20d, return_63d, return_126d, ma_20d, ma_63d, ma_200d,
+       volatility_20d, volatility_63d
+FROM r WHERE rn = 1
+"""

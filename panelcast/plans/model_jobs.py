@@ -20,12 +20,14 @@ from panelcast.operators.dataset import impute, join_labels, walk_forward_folds
 from panelcast.operators.dataset import common_features as common_names
 from panelcast.operators.dataset import tag_folds
 from panelcast.operators.macro_features import MACRO_FEATURES
-from panelcast.operators.market import feature_names
+from panelcast.operators.market import feature_names, market_features
 from panelcast.operators.metrics import fold_metrics
 from panelcast.operators.outlook import outlook
 from panelcast.operators.tuning import tune
 from panelcast.operators.walk_forward import WalkForwardResult, walk_forward
 from panelcast.plans import inputs, label_jobs
+from panelcast.plans.label_jobs import BARRIER_LABELS_SQL, FORWARD_LABELS_SQL
+from panelcast.plans.market_jobs import LIQUIDITY_SQL, MOMENTUM_SQL, TREND_SQL
 from panelcast.sources import storage
 from panelcast.sources.model_store import load_model, save_model
 from panelcast.sources.reports import read_outlooks, write_metrics, write_outlooks
@@ -40,6 +42,11 @@ TRAIN_START, TRAIN_END = "2012-01-01", "2026-12-31"
 def labelled_rows(spark: SparkSession, data_dir: str, target: str = "forward", features: DataFrame | None = None,
                   start: str | None = TRAIN_START, end: str | None = TRAIN_END) -> DataFrame:
     """Features inner-joined with the label table over an inclusive range, rows without a target dropped."""
+    if features is None and target == "forward":
+        # Features and forward labels come out of one window pass over the panel.
+        both = market_features(inputs.prices(spark, data_dir), DEFAULTS.market, labels=DEFAULTS.labels)
+        feats = both.select(*KEYS, *MARKET)
+        return join_labels(feats, both, start, end, target, same_rows=True)
     feats = features if features is not None else inputs.market(spark, data_dir)
     labels = label_jobs.forward_labels(spark, data_dir)
     if target == "barrier":
@@ -263,3 +270,29 @@ def model_store(spark: SparkSession, data_dir: str, model_dir: str | None = None
         raise RuntimeError("model metadata changed on reload")
     both = md.positive_probability(reloaded, scored.withColumnRenamed("probability", "__p"), "probability_reloaded")
     return both.select(*KEYS, F.col("__p").alias("probability"), "probability_reloaded")
+
+
+# ---- DuckDB statements of the same results, over views of the landed tables ----------------
+
+
+# Every non-benchmark price row has a market feature row, so training rows are the labelled rows in range.
+_LABELLED_SQL = f"""
+SELECT ticker, date, label_horizon_63d AS label FROM ({FORWARD_LABELS_SQL})
+WHERE label_horizon_63d IS NOT NULL AND date BETWEEN DATE '{TRAIN_START}' AND DATE '{TRAIN_END}'
+"""
+
+TRAINING_SET_SQL = f"""
+SELECT l.ticker, l.date, l.label, coalesce(m.return_20d, 0) AS return_20d, coalesce(t.ma_200d, 0) AS ma_200d
+FROM ({_LABELLED_SQL}) l JOIN ({MOMENTUM_SQL}) m USING (ticker, date) JOIN ({TREND_SQL}) t USING (ticker, date)
+"""
+
+FEATURE_IMPUTE_SQL = f"""
+SELECT l.ticker, l.date, l.label, coalesce(q.volume_ratio_63d, 0) AS volume_ratio_63d
+FROM ({_LABELLED_SQL}) l JOIN ({LIQUIDITY_SQL}) q USING (ticker, date)
+"""
+
+LABEL_DISTRIBUTION_SQL = f"""
+SELECT label, count(*) AS rows FROM ({_LABELLED_SQL}) GROUP BY label
+UNION ALL
+SELECT NULL AS label, count(triple_barrier_label) AS rows FROM ({BARRIER_LABELS_SQL})
+"""

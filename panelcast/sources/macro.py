@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import latest_per_key, leading_date, nan_to_null
+from panelcast.sources.prices import null_nan
 
 SERIES = ("vix", "rate_10y", "rate_2y", "dxy")
 MACRO_COLUMNS = ["date", "vix", "rate_10y", "rate_2y", "rate_spread", "dxy"]
 
 # Oracle of the per-series daily values for DuckDB over ``macro_quotes`` and ``macro_series_map``.
-SERIES_DAILY_SQL = """
+SERIES_DAILY_SQL = f"""
 WITH q AS (
-  SELECT DISTINCT symbol, TRY_CAST(SUBSTR(quote_ts, 1, 10) AS DATE) AS date, close, fetched_at
+  SELECT DISTINCT symbol, TRY_CAST(SUBSTR(quote_ts, 1, 10) AS DATE) AS date, {null_nan('close')} AS close, fetched_at
   FROM macro_quotes
-  WHERE close IS NOT NULL AND NOT isnan(close)
+  WHERE {null_nan('close')} IS NOT NULL
 ), daily AS (
   SELECT symbol, date, arg_max(close, (fetched_at, close)) AS value FROM q WHERE date IS NOT NULL GROUP BY symbol, date
 ), chosen AS (

@@ -18,18 +18,27 @@ from panelcast.functions import latest_per_key, leading_date, nan_to_null
 PRICE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "adj_close", "volume"]
 _VALUES = ["open", "high", "low", "close", "volume"]
 
+def null_nan(c: str) -> str:
+    """A DuckDB expression: the double column ``c`` with NaN as NULL.
+
+    The test goes through the text form because DuckDB can fold ``isnan`` to
+    false from Parquet column statistics that leave NaN out.
+    """
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE {c} END"
+
+
 # Oracle of ingest_prices for DuckDB over the landed table ``raw_bars``.  Deliveries landed at the
 # same instant are ordered by their values, largest first, as the struct maximum in Spark does.
-PRICES_SQL = """
+PRICES_SQL = f"""
 WITH parsed AS (
   SELECT DISTINCT ticker, TRY_CAST(SUBSTR(bar_ts, 1, 10) AS DATE) AS date,
-         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         {null_nan('open')} AS open,
+         {null_nan('high')} AS high,
+         {null_nan('low')} AS low,
+         {null_nan('close')} AS close,
          volume, fetched_at
   FROM raw_bars
-  WHERE regexp_full_match(SUBSTR(bar_ts, 1, 10), '\\d{4}-\\d{2}-\\d{2}')
+  WHERE regexp_full_match(SUBSTR(bar_ts, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
 ), ranked AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, open DESC NULLS LAST,
                                high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
