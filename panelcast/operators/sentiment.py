@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
+from pyspark.sql.types import DoubleType, StructField, StructType
 from pyspark.sql import functions as F
 
 from panelcast.config import MediaConfig
@@ -29,17 +30,17 @@ MEDIA_FEATURES = [
     "pos_ratio", "neg_ratio", "coverage_spike", "coverage_drop",
 ]
 
-SCORE_SCHEMA = "article_id long, pos double, neg double, neu double"
-
 
 def score_headlines(articles: DataFrame, make_scorer: Callable[[], Callable[[list[str]], list[tuple]]], batch_size: int = 32) -> DataFrame:
     """Distributed batch inference of (pos, neg, neu) per headline.
 
     ``make_scorer`` is called once per Python worker task and returns a
     function from a list of texts to a list of ``(pos, neg, neu)`` triples.
-    Rows travel to Python in Arrow batches (``mapInPandas``); empty or
-    blank titles, and any batch the scorer fails on, get the neutral triple.
+    Rows travel to Python in Arrow batches (``mapInPandas``) and come back
+    with their scores beside them, so no join or shuffle follows.  Empty or
+    blank titles, and any chunk the scorer fails on, get the neutral triple.
     """
+    out_schema = StructType([*articles.schema.fields, *[StructField(c, DoubleType()) for c in ("pos", "neg", "neu")]])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = make_scorer()
@@ -53,15 +54,11 @@ def score_headlines(articles: DataFrame, make_scorer: Callable[[], Callable[[lis
                     out = scorer([titles.iloc[i] for i in chunk])
                 except Exception:
                     out = [NEUTRAL_SCORES] * len(chunk)
-                for i, s in zip(chunk, out):
-                    scores[i] = tuple(float(v) for v in s)
-            yield pd.DataFrame({
-                "article_id": pdf["article_id"].astype("int64"),
-                "pos": [s[0] for s in scores], "neg": [s[1] for s in scores], "neu": [s[2] for s in scores],
-            })
-
-    scored = articles.select("article_id", "title").mapInPandas(run, SCORE_SCHEMA)
-    return articles.join(scored, "article_id")
+                for i, sc in zip(chunk, out):
+                    scores[i] = tuple(float(v) for v in sc)
+            yield pdf.assign(pos=[sc[0] for sc in scores], neg=[sc[1] for sc in scores], neu=[sc[2] for sc in scores])
+
+    return articles.mapInPandas(run, out_schema)
 
 
 def daily_sentiment(scored: DataFrame) -> DataFrame:
