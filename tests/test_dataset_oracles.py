@@ -7,12 +7,14 @@ import pytest
 from oracle import duck, mismatches
 from panelcast.plans import market_jobs as kj
 from panelcast.plans import model_jobs as dj
+from panelcast.plans import quality_jobs as qj
 
 CASES = [
     ("build_market_features", kj.build_market_features, kj.BUILD_MARKET_FEATURES_SQL, ["ticker", "date"]),
     ("snapshot_as_of", kj.snapshot_as_of, kj.SNAPSHOT_AS_OF_SQL, ["ticker"]),
     ("training_set", dj.training_set, dj.TRAINING_SET_SQL, ["ticker", "date"]),
     ("feature_impute", dj.feature_impute, dj.FEATURE_IMPUTE_SQL, ["ticker", "date"]),
+    ("feature_drift", qj.feature_drift, qj.FEATURE_DRIFT_SQL, ["feature", "year"]),
 ]
 
 

@@ -7,6 +7,7 @@ import pytest
 from oracle import duck, mismatches
 from panelcast.plans import macro_jobs as mj
 from panelcast.plans import news_jobs as nj
+from panelcast.plans import quality_jobs as qj
 
 CASES = [
     ("ingest_macro", mj.ingest_macro, mj.MACRO_SQL, ["date"]),
@@ -30,6 +31,7 @@ CASES = [
     ("scorable_articles", nj.scorable_articles, nj.SCORABLE_ARTICLES_SQL, ["article_id"]),
     ("article_append", nj.article_append, nj.ARTICLE_APPEND_SQL, ["article_id"]),
     ("universe_merge", nj.universe_merge, nj.UNIVERSE_MERGE_SQL, ["ticker"]),
+    ("quarantine_report", qj.quarantine_report, qj.QUARANTINE_REPORT_SQL, ["table_name", "landed_on"]),
 ]
 
 
