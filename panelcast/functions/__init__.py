@@ -15,9 +15,10 @@ from panelcast.functions.columns import (
     utc_timestamp,
     zscore,
 )
-from panelcast.functions.joins import latest_per_key, sized_broadcast
+from panelcast.functions.joins import broadcast_daily, latest_per_key, sized_broadcast
 
 __all__ = [
+    "broadcast_daily",
     "by_ticker",
     "date_lit",
     "diff",

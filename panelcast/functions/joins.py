@@ -21,6 +21,17 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def broadcast_daily(df: DataFrame) -> DataFrame:
+    """Mark a table with at most one row per calendar date for broadcast.
+
+    The benchmark's price history, the macro table, macro features and
+    regimes are keyed by date alone, so their size is bounded by the days of
+    their span (about 366 a year), never by the number of tickers or
+    deliveries.  That bound needs no count job to prove it.
+    """
+    return F.broadcast(df)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: str, cols: list[str], prefix: str = "") -> DataFrame:
     """For each key, the values of ``cols`` on the row with the greatest ``order``.
 

@@ -4,7 +4,7 @@ Each family (market, media, macro, regime) is stored on its own and joined
 on read, so rebuilding one family never erases another.  Market and media
 are both keyed by ``(ticker, date)`` and meet in a full outer join (news-only
 days create rows).  Macro and regime are keyed by date only, hold one row per
-calendar day, and are broadcast onto the panel after a size check.
+calendar day, and are broadcast onto the panel: their size is bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions import sized_broadcast
+from panelcast.functions import broadcast_daily
 from panelcast.operators.macro_features import MACRO_FEATURES
 from panelcast.operators.regime import REGIME_FLAGS
 
@@ -23,7 +23,7 @@ REGIME_COLUMNS = ["regime_code", *REGIME_FLAGS]
 def attach_by_date(panel: DataFrame, daily: DataFrame, columns: list[str]) -> DataFrame:
     """Left-join date-keyed columns onto existing panel rows on the exact date; no rows added."""
     right = daily.select("date", *columns)
-    return panel.join(sized_broadcast(right), "date", "left")
+    return panel.join(broadcast_daily(right), "date", "left")
 
 
 def attach_macro(market: DataFrame, macro_feats: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def assemble_features(
     panel = attach_media(market, media, benchmark)
     mac = macro_feats.select("date", *[F.col(c).alias("macro_" + c) if c == "high_vol_regime" else F.col(c) for c in MACRO_FEATURES])
     reg = regimes.select("date", *[F.col(c).alias("regime_" + c) if c == "high_vol_regime" else F.col(c) for c in REGIME_COLUMNS])
-    panel = panel.join(sized_broadcast(mac), "date", "left").join(sized_broadcast(reg), "date", "left")
+    panel = panel.join(broadcast_daily(mac), "date", "left").join(broadcast_daily(reg), "date", "left")
     panel = panel.withColumn("high_vol_regime", F.coalesce(F.col("regime_high_vol_regime"), F.col("macro_high_vol_regime")))
     return panel.drop("regime_high_vol_regime", "macro_high_vol_regime")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import LabelConfig, MarketConfig
-from panelcast.functions import safe_div, sized_broadcast
+from panelcast.functions import broadcast_daily, safe_div
 
 LABEL_COLUMNS = [
     "ticker", "date", "label_horizon_63d", "label_horizon_84d", "forward_return_63d", "forward_return_84d",
@@ -50,11 +50,11 @@ def relative_forward_labels(
 
     Each ticker's rows are inner-joined with the benchmark's on date first;
     ``h`` rows ahead then counts joined rows.  The benchmark is one ticker's
-    history (one row per trading day), broadcast after a size check.
+    history (one row per trading day, so bounded by the calendar), broadcast.
     """
     w = Window.partitionBy("ticker").orderBy("date")
     bench = prices.where(F.col("ticker") == F.lit(market.benchmark)).select("date", F.col("adj_close").alias("b"))
-    joined = prices.where(F.col("ticker") != F.lit(market.benchmark)).join(sized_broadcast(bench), "date", "inner")
+    joined = prices.where(F.col("ticker") != F.lit(market.benchmark)).join(broadcast_daily(bench), "date", "inner")
     cols = []
     for h in cfg.horizons:
         cols.append(_ahead(F.col("adj_close"), h, w).alias(f"forward_return_{h}d"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import LabelConfig, MarketConfig
-from panelcast.functions import ffill, flag, roll, safe_div, sized_broadcast, trailing
+from panelcast.functions import broadcast_daily, ffill, flag, roll, safe_div, trailing
 
 FAMILIES = ("momentum", "trend", "ma_crossover", "volatility", "hl_range", "drawdown", "relative", "liquidity")
 
@@ -84,7 +84,7 @@ def market_features(
         bench = prices.where(F.col("ticker") == F.lit(cfg.benchmark)).select(
             "date", F.col("adj_close").alias("b"), F.lit(True).alias("in_bench")
         )
-        panel = panel.join(sized_broadcast(bench), "date", "left").withColumn(
+        panel = panel.join(broadcast_daily(bench), "date", "left").withColumn(
             "in_bench", F.coalesce(F.col("in_bench"), F.lit(False))
         )
 

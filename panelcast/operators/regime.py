@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions import ffill, flag, pct_change, roll, sized_broadcast
+from panelcast.functions import broadcast_daily, ffill, flag, pct_change, roll
 
 REGIME_FLAGS = [
     "bull_market", "bear_market", "sideways", "above_200ma", "above_50ma",
@@ -64,7 +64,7 @@ def volatility_regime(prices: DataFrame, macro: DataFrame, benchmark: str = "IDX
     """Benchmark dates left-joined to the volatility index, then carried forward over gaps."""
     w = Window.orderBy("date")
     dates = prices.where(F.col("ticker") == F.lit(benchmark)).select("date")
-    joined = dates.join(sized_broadcast(macro.select("date", "vix")), "date", "left")
+    joined = dates.join(broadcast_daily(macro.select("date", "vix")), "date", "left")
     v = joined.select("date", ffill("vix", w).alias("vix"))
     return v.select(
         "date", "vix",

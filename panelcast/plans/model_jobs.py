@@ -55,8 +55,15 @@ def labelled_rows(spark: SparkSession, data_dir: str, target: str = "forward", f
 
 
 def training_set(spark: SparkSession, data_dir: str, target: str = "forward") -> DataFrame:
-    """Training rows with all-null features dropped and gaps zero-filled across the panel, names sorted."""
-    return impute(labelled_rows(spark, data_dir, target), MARKET)
+    """Training rows with all-null features dropped and gaps zero-filled across the panel, names sorted.
+
+    Which columns survive depends on the data, so the rows are read twice:
+    once to count non-null values per feature, once for the output.  They
+    are written to the shared folder first, so the windowed feature plan
+    runs once and both passes are plain scans.
+    """
+    path = storage.new_run_root(spark, "training_set") + "/labelled"
+    return impute(storage.persist_and_reload(spark, labelled_rows(spark, data_dir, target), path), MARKET)
 
 
 def feature_impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +76,7 @@ def stored_training_set(spark: SparkSession, data_dir: str, target: str = "forwa
     Model fits pass over their input many times; reading a written table
     keeps them from recomputing the windowed feature plan on every pass.
     """
-    path = storage.new_run_root(spark, "training_set") + "/rows"
+    path = storage.new_run_root(spark, "training_set") + "/imputed"
     return storage.persist_and_reload(spark, training_set(spark, data_dir, target), path)
 
 
