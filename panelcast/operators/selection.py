@@ -28,10 +28,21 @@ def _rank(df: DataFrame, score: str, k: int | None) -> DataFrame:
 
 def anova_scores(rows: DataFrame, names: list[str]) -> DataFrame:
     """One-way ANOVA F of each feature against the label classes; constant features give NULL."""
-    lf = long_features(rows, names)
-    per_class = lf.groupBy("feature", "label").agg(
-        F.count("value").alias("n_class"), F.avg("value").alias("m"), F.var_samp("value").alias("v")
-    )
+    # One wide aggregate by class computes every feature's count, mean and variance in a single pass
+    # (no row per feature and input row); only its few rows are reshaped to one row per feature.
+    aggs = []
+    for n in names:
+        x = F.col(n).cast("double")
+        aggs += [F.count(x).alias(f"{n}__n"), F.avg(x).alias(f"{n}__m"), F.var_samp(x).alias(f"{n}__v")]
+    by_class = rows.groupBy(F.col("label").cast("int").alias("label")).agg(*aggs)
+    cells = F.array(*[
+        F.struct(F.lit(n).alias("feature"), F.col(f"{n}__n").alias("n_class"), F.col(f"{n}__m").alias("m"),
+                 F.col(f"{n}__v").alias("v"))
+        for n in names
+    ])
+    per_class = by_class.select("label", F.explode(cells).alias("c")).select(
+        "c.feature", "label", "c.n_class", "c.m", "c.v"
+    ).where(F.col("n_class") > 0)
     # Per-class statistics are bounded by features x classes, so the grand mean is a window over them.
     wf = Window.partitionBy("feature")
     total = F.sum("n_class").over(wf)

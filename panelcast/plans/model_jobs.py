@@ -84,13 +84,23 @@ def feature_columns(rows: DataFrame) -> list[str]:
     return [c for c in rows.columns if c not in ("ticker", "date", "label")]
 
 
+def stored_labelled_rows(spark: SparkSession, data_dir: str, target: str = "forward") -> DataFrame:
+    """Labelled rows (before zero filling) written to the shared folder and read back.
+
+    The fold jobs read them several times (label date bounds, split counts,
+    output), so the windowed feature plan runs once.
+    """
+    path = storage.new_run_root(spark, "labelled_rows") + "/rows"
+    return storage.persist_and_reload(spark, labelled_rows(spark, data_dir, target), path)
+
+
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, validation and test spans per fold, in calendar years from the label dates, with row counts."""
-    return fold_layout(spark, labelled_rows(spark, data_dir).select(*KEYS), DEFAULTS.folds)
+    return fold_layout(spark, stored_labelled_rows(spark, data_dir).select(*KEYS), DEFAULTS.folds)
 
 
 def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = labelled_rows(spark, data_dir)
+    rows = stored_labelled_rows(spark, data_dir)
     folds = fold_layout(spark, rows.select(*KEYS), DEFAULTS.folds)
     return tag_folds(rows, folds.select("window", "split", "span_start", "span_end"))
 
