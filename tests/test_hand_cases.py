@@ -209,3 +209,16 @@ def test_merge_rules(spark):
     # Merging the same incoming rows again changes nothing.
     once = merges.upsert_replace(stored, incoming, ["k"])
     assert rows(merges.upsert_replace(once, incoming, ["k"])) == rows(once)
+
+
+def test_partition_count_changes_nothing(spark, sf0001):
+    from panelcast.plans import inputs
+
+    def run(n):
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+        try:
+            return sorted(tuple(r) for r in inputs.market(spark, sf0001).collect())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    assert run(3) == run(11)
