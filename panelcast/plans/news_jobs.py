@@ -19,8 +19,10 @@ from panelcast.operators import sentiment as st
 from panelcast.operators.assemble import assemble_features as assemble_wide
 from panelcast.operators.assemble import attach_media as attach_media_rows
 from panelcast.operators.dataset import features_as_of as as_of_rows
+from panelcast.operators.macro_features import MACRO_FEATURES, macro_features
 from panelcast.operators.market import feature_names as market_names
-from panelcast.operators.macro_features import MACRO_FEATURES
+from panelcast.operators.market import market_features
+from panelcast.operators.regime import detect_regimes
 from panelcast.operators.tagging import tag_articles
 from panelcast.plans import inputs
 from panelcast.sources import articles as ar
@@ -113,9 +115,14 @@ def attach_media(spark: SparkSession, data_dir: str, media: DataFrame) -> DataFr
 def assemble_features(spark: SparkSession, data_dir: str, media: DataFrame) -> DataFrame:
     """The wide matrix from the four families, each stored on its own first, then written."""
     root = storage.new_run_root(spark, "features")
-    market = storage.persist_and_reload(spark, inputs.market(spark, data_dir), root + "/market")
-    macro = storage.persist_and_reload(spark, inputs.macro_feature_table(spark, data_dir), root + "/macro")
-    regimes = storage.persist_and_reload(spark, inputs.regimes(spark, data_dir), root + "/regimes")
+    # The price and macro tables feed two families each; they are resolved from the landed
+    # deliveries once and read back, instead of once per family.
+    prices = storage.persist_and_reload(spark, inputs.prices(spark, data_dir), root + "/prices")
+    macro_table = storage.persist_and_reload(spark, inputs.macro(spark, data_dir), root + "/macro_table")
+    market = storage.persist_and_reload(spark, market_features(prices, DEFAULTS.market), root + "/market")
+    macro = storage.persist_and_reload(spark, macro_features(macro_table), root + "/macro")
+    regimes = storage.persist_and_reload(
+        spark, detect_regimes(prices, macro_table, DEFAULTS.market.benchmark), root + "/regimes")
     media = storage.persist_and_reload(spark, media, root + "/media")
     wide = assemble_wide(market, media, macro, regimes, DEFAULTS.market.benchmark)
     return storage.persist_and_reload(spark, wide, root + "/wide")
