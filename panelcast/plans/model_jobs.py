@@ -313,3 +313,23 @@ SELECT label, count(*) AS rows FROM ({_LABELLED_SQL}) GROUP BY label
 UNION ALL
 SELECT NULL AS label, count(triple_barrier_label) AS rows FROM ({BARRIER_LABELS_SQL})
 """
+
+# Fold starts step a year at a time from the first label date while the test span ends by the last one;
+# both ends of a span are inclusive; folds with an empty split are left out.
+WALK_FORWARD_FOLDS_SQL = f"""
+WITH l AS ({_LABELLED_SQL}),
+b AS (SELECT min(date) AS lo, max(date) AS hi FROM l),
+s AS (SELECT CAST(lo + to_years(CAST(k AS INTEGER)) AS DATE) AS start_date, hi FROM b, range(0, 200) t(k)),
+f AS (SELECT start_date, CAST(start_date + INTERVAL 6 YEAR AS DATE) AS train_end,
+             CAST(start_date + INTERVAL 7 YEAR AS DATE) AS val_end, CAST(start_date + INTERVAL 8 YEAR AS DATE) AS test_end, hi
+      FROM s),
+sp AS (
+  SELECT start_date, test_end, 'train' AS split, start_date AS span_start, train_end AS span_end FROM f WHERE test_end <= hi
+  UNION ALL SELECT start_date, test_end, 'validation', train_end, val_end FROM f WHERE test_end <= hi
+  UNION ALL SELECT start_date, test_end, 'test', val_end, test_end FROM f WHERE test_end <= hi
+),
+c AS (SELECT sp.*, (SELECT count(*) FROM l WHERE l.date BETWEEN sp.span_start AND sp.span_end) AS n_samples FROM sp)
+SELECT strftime(start_date, '%Y-%m-%d') || '_' || strftime(test_end, '%Y-%m-%d') AS "window", split, start_date, test_end,
+       span_start, span_end, n_samples
+FROM c WHERE start_date IN (SELECT start_date FROM c GROUP BY start_date HAVING min(n_samples) > 0)
+"""

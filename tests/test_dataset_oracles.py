@@ -15,6 +15,7 @@ CASES = [
     ("training_set", dj.training_set, dj.TRAINING_SET_SQL, ["ticker", "date"]),
     ("feature_impute", dj.feature_impute, dj.FEATURE_IMPUTE_SQL, ["ticker", "date"]),
     ("feature_drift", qj.feature_drift, qj.FEATURE_DRIFT_SQL, ["feature", "year"]),
+    ("walk_forward_folds", dj.walk_forward_folds, dj.WALK_FORWARD_FOLDS_SQL, ["window", "split"]),
 ]
 
 
