@@ -311,3 +311,14 @@ SELECT ticker, date AS feature_date, return_20d, return_63d, return_126d, ma_20d
        volatility_20d, volatility_63d
 FROM r WHERE rn = 1
 """
+
+
+def _all_features_sql() -> str:
+    parts = [MOMENTUM_SQL, TREND_SQL, MA_CROSSOVER_SQL, REALIZED_VOLATILITY_SQL, HIGH_LOW_RANGE_SQL,
+             DRAWDOWN_SQL, DAYS_SINCE_PEAK_SQL, RELATIVE_STRENGTH_SQL, LIQUIDITY_SQL]
+    joined = " JOIN ".join(f"({p}) t{i}" + (" USING (ticker, date)" if i else "") for i, p in enumerate(parts))
+    return f"SELECT ticker, date, {', '.join(mk.feature_names(DEFAULTS.market))} FROM {joined}"
+
+
+# All 33 market features per non-benchmark price row.
+MARKET_FEATURES_SQL = _all_features_sql()

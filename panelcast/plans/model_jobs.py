@@ -27,7 +27,7 @@ from panelcast.operators.tuning import tune
 from panelcast.operators.walk_forward import WalkForwardResult, walk_forward
 from panelcast.plans import inputs, label_jobs
 from panelcast.plans.label_jobs import BARRIER_LABELS_SQL, FORWARD_LABELS_SQL
-from panelcast.plans.market_jobs import LIQUIDITY_SQL, MOMENTUM_SQL, TREND_SQL
+from panelcast.plans.market_jobs import LIQUIDITY_SQL, MARKET_FEATURES_SQL, MOMENTUM_SQL, TREND_SQL
 from panelcast.sources import storage
 from panelcast.sources.model_store import load_model, save_model
 from panelcast.sources.reports import read_outlooks, write_metrics, write_outlooks
@@ -333,3 +333,23 @@ SELECT strftime(start_date, '%Y-%m-%d') || '_' || strftime(test_end, '%Y-%m-%d')
        span_start, span_end, n_samples
 FROM c WHERE start_date IN (SELECT start_date FROM c GROUP BY start_date HAVING min(n_samples) > 0)
 """
+
+# Labelled rows with their features (before zero filling), tagged with every split span holding their date.
+_TAGGED_SQL = f"""
+SELECT f."window", f.split, r.* FROM (
+  SELECT l.ticker, l.date, l.label, m.* EXCLUDE (ticker, date)
+  FROM ({_LABELLED_SQL}) l JOIN ({MARKET_FEATURES_SQL}) m USING (ticker, date)
+) r JOIN ({WALK_FORWARD_FOLDS_SQL}) f ON r.date BETWEEN f.span_start AND f.span_end
+"""
+
+COMMON_FEATURES_SQL = f"""
+WITH c AS (SELECT "window", split, {", ".join(f"count({n}) AS {n}" for n in MARKET)} FROM ({_TAGGED_SQL}) GROUP BY ALL),
+u AS (UNPIVOT c ON {", ".join(MARKET)} INTO NAME feature VALUE n)
+SELECT "window", feature FROM u WHERE n > 0 GROUP BY "window", feature HAVING count(DISTINCT split) = 3
+"""
+
+FOLD_MATRICES_SQL = f"""
+SELECT t."window", t.split, t.ticker, t.date, t.label, CAST(k.n_features AS INTEGER) AS n_features
+FROM ({_TAGGED_SQL}) t JOIN (SELECT "window", count(*) AS n_features FROM ({COMMON_FEATURES_SQL}) GROUP BY "window") k
+  USING ("window")
+"""

@@ -91,18 +91,14 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _drift_sql() -> str:
     from panelcast.config import DEFAULTS
     from panelcast.operators.market import feature_names
-    from panelcast.plans import market_jobs as kj
+    from panelcast.plans.market_jobs import MARKET_FEATURES_SQL
 
-    parts = [kj.MOMENTUM_SQL, kj.TREND_SQL, kj.MA_CROSSOVER_SQL, kj.REALIZED_VOLATILITY_SQL, kj.HIGH_LOW_RANGE_SQL,
-             kj.DRAWDOWN_SQL, kj.DAYS_SINCE_PEAK_SQL, kj.RELATIVE_STRENGTH_SQL, kj.LIQUIDITY_SQL]
-    joined = " JOIN ".join(f"({p}) t{i}" + (" USING (ticker, date)" if i else "") for i, p in enumerate(parts))
-    names = feature_names(DEFAULTS.market)
     cells = ", ".join(
         f"{{'feature': '{n}', 'mean': avg(CAST({n} AS DOUBLE)), 'std': stddev_samp(CAST({n} AS DOUBLE)), 'n': count({n})}}"
-        for n in names
+        for n in feature_names(DEFAULTS.market)
     )
     return f"""
-WITH f AS (SELECT * FROM {joined}),
+WITH f AS ({MARKET_FEATURES_SQL}),
 y AS (SELECT year(date) AS year, count(*) AS rows, [{cells}] AS cells FROM f GROUP BY year(date))
 SELECT c.feature AS feature, CAST(year AS INTEGER) AS year, c.mean AS mean, c.std AS std, 1.0 - c.n / rows AS null_share
 FROM (SELECT year, rows, unnest(cells) AS c FROM y)

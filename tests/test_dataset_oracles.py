@@ -16,6 +16,8 @@ CASES = [
     ("feature_impute", dj.feature_impute, dj.FEATURE_IMPUTE_SQL, ["ticker", "date"]),
     ("feature_drift", qj.feature_drift, qj.FEATURE_DRIFT_SQL, ["feature", "year"]),
     ("walk_forward_folds", dj.walk_forward_folds, dj.WALK_FORWARD_FOLDS_SQL, ["window", "split"]),
+    ("common_features", dj.common_features, dj.COMMON_FEATURES_SQL, ["window", "feature"]),
+    ("fold_matrices", dj.fold_matrices, dj.FOLD_MATRICES_SQL, ["window", "split", "ticker", "date"]),
 ]
 
 
