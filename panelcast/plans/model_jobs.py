@@ -353,3 +353,23 @@ SELECT t."window", t.split, t.ticker, t.date, t.label, CAST(k.n_features AS INTE
 FROM ({_TAGGED_SQL}) t JOIN (SELECT "window", count(*) AS n_features FROM ({COMMON_FEATURES_SQL}) GROUP BY "window") k
   USING ("window")
 """
+
+# Training rows with every market feature zero-filled (a feature NULL everywhere becomes a constant 0,
+# which scores like a dropped column: last).
+_IMPUTED_SQL = f"""
+SELECT l.ticker, l.date, l.label, {", ".join(f"coalesce(CAST(m.{n} AS DOUBLE), 0) AS {n}" for n in MARKET)}
+FROM ({_LABELLED_SQL}) l JOIN ({MARKET_FEATURES_SQL}) m USING (ticker, date)
+"""
+
+# One-way ANOVA F per feature against the label classes; constant features give NULL and rank last.
+SELECT_BY_ANOVA_SQL = f"""
+WITH u AS (UNPIVOT ({_IMPUTED_SQL}) ON {", ".join(MARKET)} INTO NAME feature VALUE v),
+c AS (SELECT feature, label, count(v) AS n, avg(v) AS m, var_samp(v) AS s2 FROM u GROUP BY feature, label),
+g AS (SELECT *, sum(n) OVER (PARTITION BY feature) AS nt, sum(n * m) OVER (PARTITION BY feature) / sum(n) OVER (PARTITION BY feature) AS gm FROM c),
+f AS (SELECT feature, sum(n * (m - gm) * (m - gm)) AS ssb, sum(coalesce((n - 1) * s2, 0)) AS ssw, count(*) AS k, max(nt) AS nt
+      FROM g GROUP BY feature),
+s AS (SELECT feature, CASE WHEN ssw > 0 THEN (ssb / (k - 1)) / (ssw / (nt - k)) END AS f_score FROM f)
+SELECT feature, f_score, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (ORDER BY f_score DESC NULLS LAST, feature) AS rank FROM s
+) WHERE rank <= 10
+"""

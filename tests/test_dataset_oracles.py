@@ -18,6 +18,7 @@ CASES = [
     ("walk_forward_folds", dj.walk_forward_folds, dj.WALK_FORWARD_FOLDS_SQL, ["window", "split"]),
     ("common_features", dj.common_features, dj.COMMON_FEATURES_SQL, ["window", "feature"]),
     ("fold_matrices", dj.fold_matrices, dj.FOLD_MATRICES_SQL, ["window", "split", "ticker", "date"]),
+    ("select_by_anova", dj.select_by_anova, dj.SELECT_BY_ANOVA_SQL, ["feature"]),
 ]
 
 
