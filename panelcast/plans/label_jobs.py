@@ -129,3 +129,10 @@ SELECT ticker, date,
        CASE WHEN profit THEN ds[i_up] WHEN stop THEN ds[i_dn] ELSE d_end END) AS INTEGER) END AS days_to_exit
 FROM o
 """
+
+# Barrier label and outcome patched into the forward label table; keys only the barrier side has are inserted.
+UPSERT_COLUMNS_SQL = f"""
+SELECT coalesce(f.ticker, b.ticker) AS ticker, coalesce(f.date, b.date) AS date, f.label_horizon_63d, f.forward_return_63d,
+       b.triple_barrier_label, b.triple_barrier_outcome
+FROM ({FORWARD_LABELS_SQL}) f FULL OUTER JOIN ({BARRIER_LABELS_SQL}) b ON f.ticker = b.ticker AND f.date = b.date
+"""

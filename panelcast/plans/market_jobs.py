@@ -322,3 +322,6 @@ def _all_features_sql() -> str:
 
 # All 33 market features per non-benchmark price row.
 MARKET_FEATURES_SQL = _all_features_sql()
+
+# The exported matrix read back equals the feature rows.
+EXPORT_FEATURE_MATRIX_SQL = f"SELECT ticker, date, return_20d, drawdown FROM ({MARKET_FEATURES_SQL})"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import duck, mismatches
+from panelcast.plans import label_jobs as lj
 from panelcast.plans import market_jobs as kj
 from panelcast.plans import model_jobs as dj
 from panelcast.plans import quality_jobs as qj
@@ -19,6 +20,8 @@ CASES = [
     ("common_features", dj.common_features, dj.COMMON_FEATURES_SQL, ["window", "feature"]),
     ("fold_matrices", dj.fold_matrices, dj.FOLD_MATRICES_SQL, ["window", "split", "ticker", "date"]),
     ("select_by_anova", dj.select_by_anova, dj.SELECT_BY_ANOVA_SQL, ["feature"]),
+    ("export_feature_matrix", kj.export_feature_matrix, kj.EXPORT_FEATURE_MATRIX_SQL, ["ticker", "date"]),
+    ("upsert_columns", lj.upsert_columns, lj.UPSERT_COLUMNS_SQL, ["ticker", "date"]),
 ]
 
 
