@@ -77,10 +77,12 @@ def latest_bars(parsed: DataFrame) -> DataFrame:
     Keeps ``fetched_at`` so that later deliveries can be merged in.
     Exact repeats collapse; the kept row's values stand even when NULL.
     """
-    # Clustering by ticker alone satisfies the (ticker, date) aggregate and
-    # every per-ticker window downstream, so the panel is shuffled only once.
-    # A ticker's deliveries are bounded by its trading days times re-deliveries.
-    valid = parsed.where(F.col("date").isNotNull()).repartition("ticker")
+    # The aggregate shuffles on (ticker, date) after a map-side partial step, so
+    # even a ticker whose deliveries make up a large share of the landed rows is
+    # spread over many tasks.  Its output holds one row per ticker and day; the
+    # per-ticker windows downstream cluster that by ticker, and a window
+    # partition is then bounded by the calendar.
+    valid = parsed.where(F.col("date").isNotNull())
     latest = latest_per_key(valid, ["ticker", "date"], "fetched_at", _VALUES)
     return latest.select(
         "ticker", "date", "open", "high", "low", "close",
