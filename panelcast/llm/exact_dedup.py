@@ -8,9 +8,9 @@ rows have then agreed on every byte, so they are equal without any digest.
 
 The runs grow by a constant factor, so a text of any length is settled after a
 handful of levels, and only rows that still share all bytes so far are carried
-on.  Counts combine map-side and the groups are joined back with a join that
-Spark can split, so a group that holds a large share of all rows never meets in
-one task.  Every level is a written table in the shared work folder.
+on.  Counts combine map-side and the groups are joined back with a merge join: their
+number has no bound to broadcast them by, and Spark can split its partitions, so a
+group that holds a large share of all rows never meets in one task.  Every level is a written table in the shared work folder.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         shared = rows.groupBy("group", "run").agg(F.count("*").alias("size")).where("size > 1")
         shared = shared.select("group", "run", "size", F.monotonically_increasing_id().alias("next"))
         shared = persist_and_reload(spark, shared, f"{root}/groups_{level}")
-        split = rows.join(shared, ["group", "run"], "left")
+        split = rows.join(shared.hint("merge"), ["group", "run"], "left")
         is_open = F.col("next").isNotNull() & (F.octet_length("run") == run)
         split = split.select(
             "id", "n_chars", "text_sha256", F.col("next").alias("group"), F.coalesce("size", F.lit(1).cast("long")).alias("size"),
@@ -106,7 +106,7 @@ def _choose(settled: DataFrame) -> DataFrame:
     order = F.struct((-F.col("n_chars")).alias("n"), F.col("id").isNull().alias("no_id"), "id", "row")
     groups = settled.where("size > 1")
     best = groups.groupBy("level", "group").agg(F.min(order).alias("best"))
-    named = groups.join(best, ["level", "group"]).select(
+    named = groups.join(best.hint("merge"), ["level", "group"]).select(
         "id", F.col("best.id").alias("keep_id"), "size", (F.col("best.row") == F.col("row")).alias("kept"), "text_sha256"
     )
     alone = settled.where("size = 1").select("id", F.col("id").alias("keep_id"), "size", F.lit(True).alias("kept"), "text_sha256")
