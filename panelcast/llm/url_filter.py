@@ -59,9 +59,9 @@ def _ruling(rules: list[UrlRule]) -> Column:
 
 
 def _grams(df: DataFrame) -> DataFrame:
-    """``df`` with ``grams``: the distinct n-grams of the bounded host and path, marked by where they stand."""
+    """``df`` with ``grams``: the distinct n-grams of the bounded host and path, marked by where they stand; numbers are all alike."""
     def of(part: str, mark: str, size: int) -> Column:
-        text = F.concat(F.lit("^"), F.col(part), F.lit("$"))
+        text = F.concat(F.lit("^"), F.regexp_replace(part, "[0-9]+", "0"), F.lit("$"))
         starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
         return F.transform(starts, lambda i: F.concat(F.lit(mark), F.substring(text, i, F.lit(size))))
 
@@ -84,7 +84,7 @@ def train_url_model(labelled: DataFrame, features: int = 1 << 16, reg: float = 0
     return PipelineModel([hashing, model.fit(rows)])
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], model: PipelineModel, url_col: str = "url", threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[UrlRule], model: PipelineModel, url_col: str = "url", threshold: float = 0.6) -> DataFrame:
     """``pages`` with ``host, path, rule, verdict`` and ``block_score`` of each row's URL.
 
     The verdict is that of the longest fitting rule, and else the model's: ``block`` at a score of ``threshold`` or more.

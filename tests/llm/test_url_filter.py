@@ -17,7 +17,7 @@ def test_parts_and_longest_rule(spark, model):
     cases = {
         "HTTP://WWW.Example.NET/en/x?y=/de/#z": ("www.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
-        "http://shop.net": ("shop.net", "", None, "allow"),
+        "http://river.net": ("river.net", "", None, "allow"),
         "https://a.example.com/de/1": ("a.example.com", "/de/1", "example.com/de/", "block"),
         "https://myexample.com/de/1": ("myexample.com", "/de/1", None, "allow"),
         "x://h?u=http://other.net/": ("h", "", None, "allow"),
