@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 BLOCK_IDS = 256
 PLAIN_SHARE = 0.9
 SEGMENT_DOCUMENTS = 256
-REMEMBERED_STRETCHES = 500_000
+REMEMBERED_STRETCHES = 1_000_000
 _HEADER = struct.Struct("<IBH")
 
 
@@ -109,18 +109,27 @@ class TextEncoder:
         special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join(["[\x1c-\x1f]", *map(re.escape, special)]))
         self.known: dict[str, bytes] = {}
+        (self.line_end,) = self.library.encode("\n", add_special_tokens=False).ids
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, stretches: set[str]) -> None:
+        """Encode words as the lines of one text, which is faster than one by one, and blanks alone."""
+        words = [s for s in stretches if not s.isspace()]
+        if words:
+            ids = self._ids("\n".join(words))
+            data, ends = ids.tobytes(), [*(4 * np.flatnonzero(ids == self.line_end)).tolist(), 4 * len(ids)]
+            self.known.update(zip(words, [data[a:b] for a, b in zip([0, *[e + 4 for e in ends[:-1]]], ends, strict=True)], strict=True))
+        self.known.update((s, self._ids(s).tobytes()) for s in stretches if s.isspace())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [None if self.whole.search(t) else self._stretches.findall(t) for t in texts]
         if len(self.known) > REMEMBERED_STRETCHES:
             self.known.clear()
-        new = [*{s for stretches in split if stretches for s in stretches}.difference(self.known)]
-        self.known.update(zip(new, self._ids(new), strict=True))
-        return [self._ids([t])[0] if s is None else b"".join(map(self.known.__getitem__, s)) for t, s in zip(texts, split, strict=True)]
+        self._learn({s for stretches in split if stretches for s in stretches}.difference(self.known))
+        return [self._ids(t).tobytes() if s is None else b"".join(map(self.known.__getitem__, s)) for t, s in zip(texts, split, strict=True)]
 
 
 _encoders: dict[str, TextEncoder] = {}
