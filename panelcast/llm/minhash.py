@@ -8,8 +8,11 @@ bits, corrected for chance agreement, and discard pairs that are far from the
 threshold.  Every remaining pair is confirmed on the full sets.
 
 Large buckets are never expanded into all pairs.  Each member is first compared
-with the bucket's smallest and largest member.  Only buckets whose members are
-then still in different components are compared across those components.
+with the bucket's smallest member and with its hub, the member that meets the
+most others over all its buckets; among many edits of one text that is the text
+they come from.  Only buckets whose members are then still in different
+components are compared across those components, after a longer signature has
+sorted out most pairs.
 
 At a similarity of 0.75 a pair misses every bucket with probability 5e-6, and
 the bit estimate discards it with probability below 1e-6.
@@ -33,11 +36,11 @@ from panelcast.sources.storage import new_run_root, persist_and_reload
 SHINGLE_WORDS = 5
 MINIMA = 128
 BAND_MINIMA = 4
-#: Pairs whose estimated similarity is this far below the threshold are dropped: five standard errors of the estimate.
-ESTIMATE_MARGIN = 0.23
+#: Minima of the longer signature that only documents in mixed buckets get.
+FINE_MINIMA = 1024
 
 _rng = np.random.default_rng(20240531)
-_MULTIPLIERS = _rng.integers(0, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_MULTIPLIERS = _rng.integers(0, 2**63, FINE_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_MULTIPLIERS = _rng.integers(0, 2**63, (MINIMA // BAND_MINIMA, BAND_MINIMA), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE_MULTIPLIERS = _rng.integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -58,15 +61,19 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield mix(np.atleast_1d((few * _PLACE_MULTIPLIERS[: len(few)]).sum() + np.uint64(len(few)))) if len(few) else few
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    least = np.full(MINIMA, 2**64 - 1, np.uint64)
-    for start in range(0, len(shingles), 1024):
-        np.minimum(least, (shingles[start : start + 1024, None] * _MULTIPLIERS).min(axis=0), out=least)
+def _minima(shingles: np.ndarray, count: int) -> np.ndarray:
+    least, step = np.full(count, 2**64 - 1, np.uint64), (1 << 17) // count
+    for start in range(0, len(shingles), step):
+        np.minimum(least, (shingles[start : start + step, None] * _MULTIPLIERS[:count]).min(axis=0), out=least)
     return least >> np.uint64(32)
 
 
+def _packed(minima: np.ndarray) -> np.ndarray:
+    """The two low bits of each minimum, 32 to a long."""
+    return ((minima & np.uint64(3)).reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shifts = np.arange(0, 64, 2, dtype=np.uint64)
     for batch in batches:
         for begin in range(0, batch.num_rows, 1024):
             part = batch.slice(begin, 1024)
@@ -74,8 +81,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shingles in shingle_sets(part.column(1)):
                 sizes.append(len(shingles))
                 keys.append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-                least = _minima(shingles)
-                packed.append(((least & np.uint64(3)).reshape(4, 32) << shifts).sum(axis=1, dtype=np.uint64).view(np.int64))
+                least = _minima(shingles, MINIMA)
+                packed.append(_packed(least))
                 band = (least.reshape(-1, BAND_MINIMA) * _BAND_MULTIPLIERS).sum(axis=1, dtype=np.uint64)
                 bands.append(mix(band + np.arange(len(band), dtype=np.uint64)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -84,16 +91,24 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _likely(a: Column, b: Column, threshold: float) -> Column:
+def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = [_packed(_minima(shingles, FINE_MINIMA)) for shingles in shingle_sets(batch.column(1))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.list_(pa.int64()))], names=["id", "fine"])
+
+
+def _likely(a: Column, b: Column, minima: int, threshold: float) -> Column:
     """Whether two packed signatures leave room for a similarity of ``threshold``.
 
-    Two unrelated minima agree in their two low bits one time in four, so of
-    all minima ``1/4 + 3/4 * similarity`` agree on average.
+    Two unrelated minima agree in their two low bits one time in four, so of all minima ``1/4 + 3/4 * similarity``
+    agree on average.  Pairs may fall short of that by five standard errors.
     """
-    least = MINIMA * (0.25 + 0.75 * (threshold - ESTIMATE_MARGIN))
+    share = 0.25 + 0.75 * threshold
+    least = minima * share - 5 * (minima * share * (1 - share)) ** 0.5
     ones = F.lit(0x5555555555555555)
-    differing = sum(F.bit_count((x.bitwiseOR(F.shiftrightunsigned(x, 1))).bitwiseAND(ones)) for x in (a[i].bitwiseXOR(b[i]) for i in range(4)))
-    return F.lit(MINIMA) - differing >= least
+    apart = F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
+    differing = F.aggregate(apart, F.lit(0), lambda n, x: n + F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(ones)))
+    return F.lit(minima) - differing >= least
 
 
 def _confirm(percent: int) -> object:
@@ -129,8 +144,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = with_words.groupBy("set_key").agg(F.min(F.struct("id", "packed", "bands")).alias("s")).select("set_key", "s.*")
     sets = persist_and_reload(spark, sets, f"{root}/sets")
     rows = sets.select("id", F.explode("bands").alias("bucket"))
-    buckets = rows.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    buckets = rows.groupBy("bucket").agg(F.min("id").alias("low"), F.count("*").alias("size")).where("size > 1")
     members = persist_and_reload(spark, rows.join(buckets, "bucket"), f"{root}/members")
+    company = members.groupBy("id").agg(F.sum("size").alias("company"))
+    hubs = members.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", "id")).alias("hub"))
     texts = docs.join(members.select("id").distinct(), "id", "left_semi")
     texts = persist_and_reload(spark, texts, f"{root}/texts")
 
@@ -140,20 +157,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return persist_and_reload(spark, linked, f"{root}/{name}")
 
     packed = sets.select("id", "packed")
-    ends = F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("id").alias("b")), F.struct(F.col("id").alias("a"), F.col("high").alias("b"))))
-    pairs = members.select(ends.alias("p")).select("p.a", "p.b").where("a < b").distinct()
+    ends = F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("id").alias("b")), F.struct(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))))
+    pairs = members.join(hubs, "bucket").select(ends.alias("p")).select("p.a", "p.b").where("a < b").distinct()
     pairs = pairs.join(packed.toDF("a", "packed_a"), "a").join(packed.toDF("b", "packed_b"), "b")
-    pairs = pairs.where(_likely(F.col("packed_a"), F.col("packed_b"), percent / 100)).select("a", "b")
+    pairs = pairs.where(_likely(F.col("packed_a"), F.col("packed_b"), MINIMA, percent / 100)).select("a", "b")
     links = confirmed(pairs, "links")
     found = connected_components(links, f"{root}/components")
 
     placed = members.join(found.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.select("bucket", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    rest = persist_and_reload(spark, placed.join(mixed.select("bucket"), "bucket").join(packed, "id"), f"{root}/rest")
+    rest = persist_and_reload(spark, placed.join(mixed.select("bucket"), "bucket"), f"{root}/mixed")
+    fine = texts.join(rest.select("id").distinct(), "id", "left_semi").mapInArrow(_sign_finely, T.StructType([texts.schema["id"], T.StructField("fine", T.ArrayType(T.LongType()))]))
+    rest = persist_and_reload(spark, rest.join(packed, "id").join(fine, "id"), f"{root}/rest")
     one, other = rest.alias("one"), rest.alias("other")
     apart = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") < F.col("other.component"))
-    across = one.join(other, apart & _likely(F.col("one.packed"), F.col("other.packed"), percent / 100))
+    likely = [_likely(F.col(f"one.{c}"), F.col(f"other.{c}"), n, percent / 100) for c, n in (("packed", MINIMA), ("fine", FINE_MINIMA))]
+    across = one.join(other, apart & likely[0] & likely[1])
     across = across.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
     more = confirmed(across, "more_links")
     if not more.isEmpty():
