@@ -15,7 +15,7 @@ from panelcast.functions.columns import (
     utc_timestamp,
     zscore,
 )
-from panelcast.functions.joins import broadcast_daily, latest_per_key, sized_broadcast
+from panelcast.functions.joins import broadcast_daily, latest_per_key
 
 __all__ = [
     "broadcast_daily",
@@ -30,7 +30,6 @@ __all__ = [
     "pct_change",
     "roll",
     "safe_div",
-    "sized_broadcast",
     "trailing",
     "utc_timestamp",
     "zscore",

@@ -1,25 +1,10 @@
-"""Join helpers: size-checked broadcast and as-of lookups."""
+"""Join helpers: broadcast of date-keyed tables and as-of lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension table may have to be shipped to every
-# executor.  Date-keyed tables (macro, regimes, one benchmark) hold one row per
-# calendar day and stay far below it; ticker dimensions may not.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it small.
-
-    Beyond the limit the plain DataFrame is returned and Spark plans a
-    shuffle join (AQE may still convert it at run time).  The count is one
-    cheap job on a dimension-sized input.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def broadcast_daily(df: DataFrame) -> DataFrame:
     """Mark a table with at most one row per calendar date for broadcast.

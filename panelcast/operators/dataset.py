@@ -25,12 +25,12 @@ def join_labels(features: DataFrame, labels: DataFrame, start: str | None, end:
     """Features inner-joined with labels in an inclusive date range, with the target as ``label``.
 
     ``target="forward"`` uses ``label_horizon_{horizon}d``; ``"barrier"`` is 1
-    when the barrier label is 1 and 0 otherwise.  Rows with no target are dropped.  With ``same_rows``
+    when the barrier label is 1, 0 for another label and missing without one.  Rows with no target are dropped.  With ``same_rows``
     the label columns sit on the feature rows already (one DataFrame
     computed in one pass), so no join is planned.
     """
     if target == "barrier":
-        target_col = F.when(F.col("triple_barrier_label") == 1, 1).otherwise(0).cast("int").alias("label")
+        target_col = (F.col("triple_barrier_label") == 1).cast("int").alias("label")
     else:
         target_col = F.col(f"label_horizon_{horizon}d").cast("int").alias("label")
     if same_rows:
@@ -78,8 +78,8 @@ def fold_bounds(first: dt.date, last: dt.date, cfg: FoldConfig = FoldConfig()) -
     s = first
     while s < last:
         train_end = _add_years(s, cfg.train_years)
-        val_end = _add_years(train_end, cfg.validation_years)
-        test_end = _add_years(val_end, cfg.test_years)
+        val_end = _add_years(s, cfg.train_years + cfg.validation_years)
+        test_end = _add_years(s, cfg.train_years + cfg.validation_years + cfg.test_years)
         if test_end > last:
             break
         window = f"{s.isoformat()}_{test_end.isoformat()}"

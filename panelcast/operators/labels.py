@@ -25,7 +25,7 @@ LABEL_COLUMNS = [
 def _ahead(x, h: int, w) -> F.Column:
     """(x h rows ahead - x) / x; NULL when fewer than h rows follow or a price is NULL or zero."""
     nxt = F.lead(x, h).over(w)
-    return F.when(x != 0, safe_div(nxt - x, x))
+    return F.when((x != 0) & (nxt != 0), safe_div(nxt - x, x))
 
 
 def forward_return_labels(prices: DataFrame, cfg: LabelConfig = LabelConfig(), benchmark: str | None = "IDXW") -> DataFrame:

@@ -188,7 +188,8 @@ def market_features(
 
 def _ahead(x: F.Column, h: int, w) -> F.Column:
     """(x h rows ahead - x) / x; NULL when fewer than h rows follow or a price is NULL or zero."""
-    return F.when(x != 0, safe_div(F.lead(x, h).over(w) - x, x))
+    ahead = F.lead(x, h).over(w)
+    return F.when((x != 0) & (ahead != 0), safe_div(ahead - x, x))
 
 
 def _family_of(name: str) -> str:

@@ -9,6 +9,7 @@ task with its raw articles; its daily rows are bounded by the calendar.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from panelcast.config import MediaConfig
 from panelcast.functions import diff, flag, roll
 
+log = logging.getLogger(__name__)
+
 NEUTRAL_SCORES = (0.33, 0.33, 0.34)
 
 MEDIA_FEATURES = [
@@ -31,6 +34,15 @@ MEDIA_FEATURES = [
 ]
 
 
+def _score_alone(scorer, title: str) -> tuple[float, float, float]:
+    """The scores of one title of a chunk that failed; neutral if it is the one that fails."""
+    try:
+        return scorer([title])[0]
+    except Exception:
+        log.exception("a headline could not be scored and counts as neutral")
+        return NEUTRAL_SCORES
+
+
 def score_headlines(articles: DataFrame, make_scorer: Callable[[], Callable[[list[str]], list[tuple]]], batch_size: int = 32) -> DataFrame:
     """Distributed batch inference of (pos, neg, neu) per headline.
 
@@ -38,7 +50,7 @@ def score_headlines(articles: DataFrame, make_scorer: Callable[[], Callable[[lis
     function from a list of texts to a list of ``(pos, neg, neu)`` triples.
     Rows travel to Python in Arrow batches (``mapInPandas``) and come back
     with their scores beside them, so no join or shuffle follows.  Empty or
-    blank titles, and any chunk the scorer fails on, get the neutral triple.
+    blank titles, and any title the scorer fails on alone, get the neutral triple.
     """
     out_schema = StructType([*articles.schema.fields, *[StructField(c, DoubleType()) for c in ("pos", "neg", "neu")]])
 
@@ -53,7 +65,7 @@ def score_headlines(articles: DataFrame, make_scorer: Callable[[], Callable[[lis
                 try:
                     out = scorer([titles.iloc[i] for i in chunk])
                 except Exception:
-                    out = [NEUTRAL_SCORES] * len(chunk)
+                    out = [_score_alone(scorer, titles.iloc[i]) for i in chunk]
                 for i, sc in zip(chunk, out):
                     scores[i] = tuple(float(v) for v in sc)
             yield pdf.assign(pos=[sc[0] for sc in scores], neg=[sc[1] for sc in scores], neu=[sc[2] for sc in scores])

@@ -103,7 +103,8 @@ SNAPSHOT_COLUMNS = ["return_20d", "return_63d", "return_126d", "ma_20d", "ma_63d
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = "2024-06-28") -> DataFrame:
     """Each ticker's momentum, trend and volatility from its last price row on or before ``as_of``."""
-    feats = mk.market_features(inputs.prices(spark, data_dir), DEFAULTS.market, ("momentum", "trend", "volatility"))
+    prices = inputs.prices(spark, data_dir).where(F.col("date") <= F.to_date(F.lit(as_of)))
+    feats = mk.market_features(prices, DEFAULTS.market, ("momentum", "trend", "volatility"))
     return mk.snapshot_as_of(feats, as_of, SNAPSHOT_COLUMNS)
 
 

@@ -7,6 +7,7 @@ Fitted models and fold metrics are written to the shared folder.
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,24 +153,31 @@ def select_by_mutual_info(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 def run_walk_forward(spark: SparkSession, rows: DataFrame, names: list[str], model_dir: str, fit=None,
                      parallelism: int = 8) -> WalkForwardResult:
-    """Walk-forward training; the last fold's model and the fold metrics are saved under ``model_dir``."""
+    """Walk-forward training; the last fold's model and the fold metrics are saved under ``model_dir``.
+
+    The metrics are written last, so a folder that has them holds a finished training: it is loaded and nothing is fitted.
+    """
+    if storage.table_exists(spark, model_dir + "/metrics"):
+        model, meta = load_model(spark, model_dir + "/model")
+        metrics = storage.read_table(spark, model_dir + "/metrics")
+        return WalkForwardResult(metrics, None, None, {}, None, model, json.loads(meta["options"]))
     result = walk_forward(spark, rows, names, DEFAULTS.folds, DEFAULTS.model, parallelism=parallelism, fit=fit)
-    metrics = storage.persist_and_reload(spark, result.metrics, model_dir + "/metrics")
-    write_metrics(metrics, model_dir + "/metrics.json")
-    if result.last_model is not None and isinstance(result.last_model, md.CalibratedModel):
-        save_model(spark, result.last_model, model_dir + "/model", result.kept[result.last_window], metrics, result.options)
-    result.metrics = metrics
+    if result.last_model is None:
+        return result
+    save_model(spark, result.last_model, model_dir + "/model", result.last_model.names, result.metrics, result.options)
+    write_metrics(result.metrics, model_dir + "/metrics.json")
+    result.metrics = storage.persist_and_reload(spark, result.metrics, model_dir + "/metrics")
     return result
 
 
 def train_walk_forward(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per-fold fit, isotonic calibration and validation/test metrics over market features and forward labels."""
-    rows = labelled_rows(spark, data_dir)
+    rows = stored_labelled_rows(spark, data_dir)
     model_dir = model_dir or storage.new_run_root(spark, "model")
     return run_walk_forward(spark, rows, MARKET, model_dir).metrics
 
 
-def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 3, seed: int = 42) -> DataFrame:
+def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 50, seed: int = 42) -> DataFrame:
     """Seeded random search over the boosted-tree space; one row per trial with its mean 3-fold AUC."""
     rows = stored_training_set(spark, data_dir)
     _, table = tune(spark, rows, feature_columns(rows), n_trials, seed, DEFAULTS.model)
@@ -192,7 +200,7 @@ def enhanced_features(spark: SparkSession, data_dir: str, media: DataFrame | Non
     return out.drop("regime_high_vol_regime")
 
 
-def enhanced_fit(select_top: int | None = 50, n_trials: int = 0, selection_trees: int = 50, seed: int = 42):
+def enhanced_fit(select_top: int | None = 50, n_trials: int = 30, selection_trees: int = 50, seed: int = 42):
     """The per-fold fit of the enhanced recipe: optional top-k selection by a small model, optional tuning."""
 
     def fit(train: DataFrame, names: list[str]):
@@ -214,7 +222,7 @@ def enhanced_fit(select_top: int | None = 50, n_trials: int = 0, selection_trees
 
 
 def train_walk_forward_enhanced(spark: SparkSession, data_dir: str, use_triple_barrier: bool = True,
-                                use_feature_selection: bool = True, tune_trials: int = 0,
+                                use_feature_selection: bool = True, tune_trials: int = 30,
                                 media: DataFrame | None = None, model_dir: str | None = None) -> DataFrame:
     """Walk-forward over market, macro and regime features (and media when given), with the enhanced fit.
 
@@ -239,14 +247,14 @@ def importances_table(spark: SparkSession, model, names: list[str]) -> DataFrame
 
 def last_fold_model(spark: SparkSession, rows: DataFrame, names: list[str]):
     """The model the walk-forward keeps: the calibrated fit on the last fold's train split only."""
-    from panelcast.operators.walk_forward import kept_features, split_rows, tagged_rows
+    from panelcast.operators.walk_forward import fold_rows, kept_features, split_rows
 
-    _, tagged = tagged_rows(spark, rows, DEFAULTS.folds)
-    kept = kept_features(tagged, names)
+    data = fold_rows(spark, rows, DEFAULTS.folds)
+    kept = kept_features(data, names)
     if not kept:
         raise RuntimeError("no walk-forward fold fits the label dates")
     last = sorted(kept)[-1]
-    train = split_rows(tagged, last, "train", kept[last])
+    train = split_rows(data, last, "train", kept[last])
     return md.calibrated_classifier(train, kept[last], DEFAULTS.model, parallelism=3), kept[last]
 
 
@@ -259,7 +267,9 @@ def generate_outlooks(spark: SparkSession, data_dir: str, as_of: str | None = No
     outlook is written as JSON.
     """
     prices = inputs.prices(spark, data_dir)
-    feats = inputs.market(spark, data_dir)
+    if as_of is not None:  # features look back only, so later prices need not be read
+        prices = prices.where(F.col("date") <= F.to_date(F.lit(as_of)))
+    feats = market_features(prices, DEFAULTS.market)
     if model_path is not None:
         model, meta = load_model(spark, model_path)
         names = meta["features"]

@@ -19,7 +19,7 @@ from panelcast.sources.prices import bar_date
 
 
 def _landing_counts(raw: DataFrame, table: str, bad) -> DataFrame:
-    out = raw.groupBy(F.to_date("fetched_at").alias("landed_on")).agg(
+    out = raw.groupBy(F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("fetched_at").cast("timestamp_ntz"))).alias("landed_on")).agg(
         F.count(F.lit(1)).alias("rows_landed"),
         F.count(F.when(bad, F.lit(1))).alias("rows_set_aside"),
     )
