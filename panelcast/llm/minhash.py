@@ -169,11 +169,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
     rest = persist_and_reload(spark, placed.join(mixed.select("bucket"), "bucket"), f"{root}/mixed")
     fine = texts.join(rest.select("id").distinct(), "id", "left_semi").mapInArrow(_sign_finely, T.StructType([texts.schema["id"], T.StructField("fine", T.ArrayType(T.LongType()))]))
-    rest = persist_and_reload(spark, rest.join(packed, "id").join(fine, "id"), f"{root}/rest")
+    rest = persist_and_reload(spark, rest.join(sets.select("id", "packed", "bands"), "id").join(fine, "id"), f"{root}/rest")
     one, other = rest.alias("one"), rest.alias("other")
     apart = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") < F.col("other.component"))
     likely = [_likely(F.col(f"one.{c}"), F.col(f"other.{c}"), n, percent / 100) for c, n in (("packed", MINIMA), ("fine", FINE_MINIMA))]
-    across = one.join(other, apart & likely[0] & likely[1])
+    # A pair may share many buckets; only the smallest of them reports it.
+    first = F.array_min(F.array_intersect("one.bands", "other.bands")) == F.col("one.bucket")
+    across = one.join(other, apart & likely[0] & likely[1] & first)
     across = across.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
     more = confirmed(across, "more_links")
     if not more.isEmpty():
