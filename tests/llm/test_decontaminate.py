@@ -3,7 +3,7 @@
 import random
 import re
 
-from conftest import ODD_TEXTS, sentence
+from corpus_texts import ODD_TEXTS, make_docs, sentence
 
 from panelcast.llm import decontaminate
 from panelcast.llm.decontaminate import find_benchmark_passages

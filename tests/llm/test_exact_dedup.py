@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from conftest import ODD_TEXTS, sentence
+from corpus_texts import ODD_TEXTS, make_docs, sentence
 
 from panelcast.llm.exact_dedup import drop_duplicates, exact_duplicates
 

@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from conftest import ODD_TEXTS
+from corpus_texts import ODD_TEXTS, make_docs
 from pyspark.sql import functions as F
 
 from panelcast.llm.languages import BLOCK, PhraseTables, identify_languages, sample_languages

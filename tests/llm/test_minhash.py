@@ -2,7 +2,7 @@
 
 import random
 
-from conftest import ODD_TEXTS, sentence
+from corpus_texts import ODD_TEXTS, make_docs, sentence
 
 from panelcast.llm.components import connected_components
 from panelcast.llm.minhash import near_duplicates

@@ -6,7 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
-from conftest import ODD_TEXTS, sentence
+from corpus_texts import ODD_TEXTS, make_docs, sentence
 from tokenizers import Tokenizer
 
 from panelcast.llm.bpe import decode_texts, encode_texts, merge_pairs
