@@ -39,10 +39,15 @@ class WordCounter(dict):
         self.longest = max(map(len, pieces))
         self.rarest = -log(len(pieces) + 1) - total
 
-    def add(self, words: set[str]) -> None:
-        """Insert words in a trie and keep the piece count of each."""
+    def count(self, texts: list[list[str]]) -> list[int]:
+        """The number of pieces of each text, given as a list of words."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
+        self._add({w for words in texts for w in words if w not in self})
+        return [sum(map(self.__getitem__, words)) for words in texts]
+
+    def _add(self, words: set[str]) -> None:
+        """Insert words in a trie and keep the piece count of each."""
         children: dict[tuple[int, str], int] = {}
         score, count = [0.0], [0]
         for word in words:
@@ -84,9 +89,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Da
             for begin in range(0, batch.num_rows, 512):
                 part = batch.slice(begin, 512)
                 texts = [(t or "").split() for t in part.column(text_at).to_pylist()]
-                counter.add({w for words in texts for w in words if w not in counter})
-                tokens = [sum(map(counter.__getitem__, words)) for words in texts]
-                new = [pa.array(map(len, texts), pa.int64()), pa.array(tokens, pa.int64())]
+                new = [pa.array(map(len, texts), pa.int64()), pa.array(counter.count(texts), pa.int64())]
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], names=schema.names)
 
     return docs.mapInArrow(count, schema)

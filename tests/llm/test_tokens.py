@@ -90,10 +90,18 @@ def test_word_counts_equal_the_best_segmentation():
         return -table[-1][1]
 
     words = {"the", "there", "therefore", "thereupon", "中文", "🙂", "x" * 200, "lantern12", "Ünï"}
-    counter.add(words)
+    counter.count([sorted(words)])
     assert dict(counter) == {w: best(WORD_START + w) for w in words}
 
 
+def test_word_counts_stay_right_when_remembered_words_are_dropped(monkeypatch):
+    batches = [[["the", "there"], ["moon"]], [["the", "sun"], []], [["there", "the", "there"]]]
+    expected = [WordCounter(PIECES).count(b) for b in batches]
+    monkeypatch.setattr("panelcast.llm.token_counts.REMEMBERED_WORDS", 1)
+    counter = WordCounter(PIECES)
+    assert [counter.count(b) for b in batches] == expected
+
+
 def test_token_counts_of_odd_rows(make_docs):
     got = {r.doc_id: r for r in count_tokens(make_docs(ODD_TEXTS), PIECES).collect()}
     assert [got[i].n_words for i in range(len(ODD_TEXTS))] == [len((t or "").split()) for t in ODD_TEXTS]
