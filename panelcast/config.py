@@ -38,10 +38,13 @@ class LabelConfig:
 
 @dataclass(frozen=True)
 class FoldConfig:
+    """Fold lengths in years.  ``purge`` leaves out training and validation rows whose label looks into a later split."""
+
     train_years: int = 6
     validation_years: int = 1
     test_years: int = 1
     step_years: int = 1
+    purge: bool = False
 
 
 @dataclass(frozen=True)

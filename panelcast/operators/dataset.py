@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import FoldConfig
@@ -100,15 +100,25 @@ def fold_table(spark: SparkSession, rows: DataFrame, cfg: FoldConfig = FoldConfi
     return spark.createDataFrame(fold_bounds(lo, hi, cfg), schema)
 
 
-def tag_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:
-    """Rows tagged with every (window, split) whose inclusive span holds their date.
+def in_span(split: Column, start: Column, end: Column, purge: bool = False) -> Column:
+    """Whether a row's date lies in the inclusive span of a split.
 
-    A boundary day falls in two splits.  The fold table holds a few rows per
+    With ``purge`` a boundary day belongs to the later split only, and training and validation rows must also have
+    their ``label_end``, the last price date that the label uses, before the next split starts.
+    """
+    inside = F.col("date").between(start, end)
+    if purge:
+        inside &= (split == "test") | ((F.col("date") < end) & (F.col("label_end") < end))
+    return inside
+
+
+def tag_folds(rows: DataFrame, folds: DataFrame, purge: bool = False) -> DataFrame:
+    """Rows tagged with every (window, split) whose span holds them.
+
+    Without ``purge`` a boundary day falls in two splits.  The fold table holds a few rows per
     year of history, so it is broadcast and the range test runs map-side.
     """
-    f = F.broadcast(folds)
-    cond = (F.col("date") >= F.col("span_start")) & (F.col("date") <= F.col("span_end"))
-    return rows.join(f, cond, "inner")
+    return rows.join(F.broadcast(folds), in_span(F.col("split"), F.col("span_start"), F.col("span_end"), purge), "inner")
 
 
 def walk_forward_folds(spark: SparkSession, rows: DataFrame, cfg: FoldConfig = FoldConfig()) -> DataFrame:

@@ -106,6 +106,7 @@ def market_features(
         for h in labels.horizons if labels is not None else ():
             ahead.append(F.when(F.col("in_bench"), _ahead(F.col("p"), h, wj)).alias(f"forward_return_{h}d"))
             ahead.append(F.when(F.col("in_bench"), _ahead(F.col("b"), h, wj)).alias(f"benchmark_return_{h}d"))
+            ahead.append(F.when(F.col("in_bench"), F.lead("date", h).over(wj)).alias(f"label_end_{h}d"))
         df = df.select(
             F.col("*"), *[F.when(F.col("in_bench"), roll(F.sum, "d", n, wj)).alias(f"rr_{n}") for n in cfg.momentum_windows],
             *ahead,
@@ -182,7 +183,7 @@ def market_features(
     label_cols = []
     for h in labels.horizons if labels is not None else ():
         fr, br = F.col(f"forward_return_{h}d"), F.col(f"benchmark_return_{h}d")
-        label_cols += [fr, br, F.when(fr.isNotNull() & br.isNotNull(), (fr > br).cast("int")).alias(f"label_horizon_{h}d")]
+        label_cols += [fr, br, F.when(fr.isNotNull() & br.isNotNull(), (fr > br).cast("int")).alias(f"label_horizon_{h}d"), F.col(f"label_end_{h}d")]
     return df.select("ticker", "date", *wanted, *label_cols)
 
 

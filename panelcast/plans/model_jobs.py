@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,13 @@ def labelled_rows(spark: SparkSession, data_dir: str, target: str = "forward", f
     return join_labels(feats, labels, start, end, target)
 
 
+def rows_with_label_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows with ``label_end``, the date of the last price that the forward label uses."""
+    both = market_features(inputs.prices(spark, data_dir), DEFAULTS.market, labels=DEFAULTS.labels)
+    both = both.withColumnRenamed("label_end_63d", "label_end")
+    return join_labels(both.select(*KEYS, *MARKET, "label_end"), both, TRAIN_START, TRAIN_END, same_rows=True)
+
+
 def training_set(spark: SparkSession, data_dir: str, target: str = "forward") -> DataFrame:
     """Training rows with all-null features dropped and gaps zero-filled across the panel, names sorted.
 
@@ -111,6 +119,13 @@ def common_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_names(_tagged(spark, data_dir), MARKET)
 
 
+def purged_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every fold and split whose labels end before the next split starts, each with that ``label_end``."""
+    rows = storage.persist_and_reload(spark, rows_with_label_end(spark, data_dir), storage.new_run_root(spark, "labelled_rows") + "/rows")
+    folds = fold_layout(spark, rows.select(*KEYS), DEFAULTS.folds).select("window", "split", "span_start", "span_end")
+    return tag_folds(rows, folds, purge=True).select("window", "split", *KEYS, "label", "label_end")
+
+
 def fold_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold and split the rows in its span, with the count of features kept for the fold."""
     tagged = _tagged(spark, data_dir)
@@ -152,7 +167,7 @@ def select_by_mutual_info(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def run_walk_forward(spark: SparkSession, rows: DataFrame, names: list[str], model_dir: str, fit=None,
-                     parallelism: int = 8) -> WalkForwardResult:
+                     parallelism: int = 8, purge: bool = False) -> WalkForwardResult:
     """Walk-forward training; the last fold's model and the fold metrics are saved under ``model_dir``.
 
     The metrics are written last, so a folder that has them holds a finished training: it is loaded and nothing is fitted.
@@ -161,7 +176,7 @@ def run_walk_forward(spark: SparkSession, rows: DataFrame, names: list[str], mod
         model, meta = load_model(spark, model_dir + "/model")
         metrics = storage.read_table(spark, model_dir + "/metrics")
         return WalkForwardResult(metrics, None, None, {}, None, model, json.loads(meta["options"]))
-    result = walk_forward(spark, rows, names, DEFAULTS.folds, DEFAULTS.model, parallelism=parallelism, fit=fit)
+    result = walk_forward(spark, rows, names, replace(DEFAULTS.folds, purge=purge), DEFAULTS.model, parallelism=parallelism, fit=fit)
     if result.last_model is None:
         return result
     save_model(spark, result.last_model, model_dir + "/model", result.last_model.names, result.metrics, result.options)
@@ -170,11 +185,14 @@ def run_walk_forward(spark: SparkSession, rows: DataFrame, names: list[str], mod
     return result
 
 
-def train_walk_forward(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Per-fold fit, isotonic calibration and validation/test metrics over market features and forward labels."""
-    rows = stored_labelled_rows(spark, data_dir)
+def train_walk_forward(spark: SparkSession, data_dir: str, model_dir: str | None = None, purge: bool = False) -> DataFrame:
+    """Per-fold fit, isotonic calibration and validation/test metrics over market features and forward labels.
+
+    With ``purge`` no label of a training or validation row looks into the prices of a later split.
+    """
+    rows = rows_with_label_end(spark, data_dir) if purge else stored_labelled_rows(spark, data_dir)
     model_dir = model_dir or storage.new_run_root(spark, "model")
-    return run_walk_forward(spark, rows, MARKET, model_dir).metrics
+    return run_walk_forward(spark, rows, MARKET, model_dir, purge=purge).metrics
 
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 50, seed: int = 42) -> DataFrame:
