@@ -8,7 +8,7 @@ back, which also cuts the plan's lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULTS
@@ -121,11 +121,22 @@ def export_feature_matrix(spark: SparkSession, data_dir: str, output_path: str |
 
 
 def export_matrix(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, which must not exist yet, and return it read back.
+
+    Row count and row hashes are taken while writing and compared with those of the files; a difference raises an error.
+    """
+    contents = [F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*df.columns)).alias("hashes")]
+    written = Observation()
+    writer = df.observe(written, *contents).write
     if path.endswith(".parquet"):
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema(df.schema).option("header", True).option("enforceSchema", False).csv(path)
+        writer.parquet(path)
+        back = spark.read.parquet(path)
+    else:
+        writer.option("header", True).csv(path)
+        back = spark.read.schema(df.schema).option("header", True).option("enforceSchema", False).csv(path)
+    if back.agg(*contents).first().asDict() != written.get:
+        raise RuntimeError(f"the exported matrix differs from its source: {path}")
+    return back
 
 
 def feature_pack(spark: SparkSession, data_dir: str) -> DataFrame:
