@@ -3,8 +3,10 @@
 Merges are found with a segment tree over the ranks of adjacent pairs.  Its root
 names the leftmost pair of lowest rank; merging it changes at most three leaves,
 each of which is updated in logarithmic time, until no pair can be merged.  So a
-"word" of a million characters is no slower per character than a short one.
-Encoded words are remembered in each Python process up to a fixed number.
+"word" of a million characters is hardly slower per character than a short one.
+The trees of many ordinary words are kept side by side in one array and take
+each step together; a very long word has a tree of its own.  Encoded words are
+remembered in each Python process up to a fixed number.
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ import json
 import os
 import re
 import unicodedata
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,11 @@ REMEMBERED_WORDS = 500_000
 _NEVER = 1 << 62
 #: Characters that every Unicode version since 2010 classes alike; strings with others are split by the tokenizer library itself.
 _UNCOMMON = re.compile("[^\\x00-\\u0377\\u0400-\\u0527\\u2000-\\u2064\\u20a0-\\u20b8]")
-#: What ``str.split`` takes for blanks and the vocabulary does not.
-_CONTROLS = re.compile("[\\x1c-\\x1f]")
+#: What ``str.split`` takes for blanks and the vocabulary does not, and the blanks that both know.
+_CONTROLS, _BLANKS = re.compile("[\\x1c-\\x1f]"), re.compile("[^\\S\\x1c-\\x1f]+")
+#: Trees of more leaves are worked through one at a time.
+_SHARED_LEAVES = 64
+_SHARED_WORDS = 8192
 
 
 def _byte_letters() -> dict[int, str]:
@@ -40,59 +45,147 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class PairTable:
+    """The merges of a vocabulary as sorted arrays, for looking up many pairs at once."""
+
+    def __init__(self, merges: dict[tuple[int, int], tuple[int, int]]) -> None:
+        self.merges = merges
+        ranked = sorted((a << 32 | b, rank) for (a, b), (rank, _) in merges.items())
+        self.keys, self.ranks = np.array([*ranked, (_NEVER, 0)], np.int64).T.copy()
+        self.merged = np.zeros(max((rank for rank, _ in merges.values()), default=0) + 1, np.int64)
+        for rank, new in merges.values():
+            self.merged[rank] = new
+
+    def leaves(self, a: np.ndarray, b: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+        """Rank and position of each pair as one number; an id of -1 joins with nothing."""
+        keys = np.where((a < 0) | (b < 0), -1, a << 32 | b)
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.ranks[at] * size + places, _NEVER)
+
+    def merge_words(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+        """What ``merge_pairs`` makes of each word, as little-endian 32-bit integers; ``ids`` holds all words in a row."""
+        out = [b""] * len(lengths)
+        starts = np.cumsum(lengths) - lengths
+        sizes = np.left_shift(1, np.frexp(lengths)[1])
+        for size in np.unique(sizes).tolist():
+            chosen, places = np.flatnonzero(sizes == size), np.arange(size)
+            if size > _SHARED_LEAVES:
+                for i in chosen.tolist():
+                    word = ids[starts[i] : starts[i] + lengths[i]].tolist()
+                    out[i] = np.array(merge_pairs(word, self.merges), "<u4").tobytes()
+                continue
+            for begin in range(0, len(chosen), _SHARED_WORDS):
+                part = chosen[begin : begin + _SHARED_WORDS]
+                within = np.minimum(starts[part, None] + places, len(ids) - 1)
+                merged = self._merge_alike(np.where(places < lengths[part, None], ids[within], -1))
+                left = merged >= 0
+                joined = merged[left].astype("<u4").tobytes()
+                cuts = [0, *(4 * np.cumsum(left.sum(axis=1))).tolist()]
+                for i, first, end in zip(part.tolist(), cuts, cuts[1:]):
+                    out[i] = joined[first:end]
+        return out
+
+    def _merge_alike(self, ids: np.ndarray) -> np.ndarray:
+        """Merge the words in the rows of ``ids``, where -1 marks free places; the last place is always free."""
+        words, size = ids.shape
+        places = np.arange(size)
+        after, before = np.tile((places + 1) % size, (words, 1)), np.tile((places - 1) % size, (words, 1))
+        tree = np.full((words, 2 * size), _NEVER, np.int64)
+        tree[:, size:-1] = self.leaves(ids[:, :-1], ids[:, 1:], places[:-1], size)
+        level = size // 2
+        while level:
+            tree[:, level : 2 * level] = np.minimum(tree[:, 2 * level : 4 * level : 2], tree[:, 2 * level + 1 : 4 * level : 2])
+            level //= 2
+        live = np.arange(words)
+        while True:
+            live = live[tree[live, 1] != _NEVER]
+            if not len(live):
+                break
+            rank, at = np.divmod(tree[live, 1], size)
+            gone, prior = after[live, at], before[live, at]
+            follower = after[live, gone]
+            ids[live, at] = new = self.merged[rank]
+            ids[live, gone] = -1
+            after[live, at], before[live, follower] = follower, at
+            tree[live, size + gone] = _NEVER
+            tree[live, size + at] = self.leaves(new, ids[live, follower], at, size)
+            tree[live, size + prior] = self.leaves(ids[live, prior], new, prior, size)
+            nodes = size + np.stack([gone, at, prior])
+            while nodes[0, 0] > 1:
+                nodes //= 2
+                tree[live, nodes] = np.minimum(tree[live, 2 * nodes], tree[live, 2 * nodes + 1])
+        return ids
+
+
 class WordEncoder(dict):
-    """Encodes texts; as a mapping it gives the ids of a stretch without blanks, as little-endian 32-bit integers.
+    """Encodes texts; as a mapping it holds the ids of stretches without blanks, as little-endian 32-bit integers.
 
     The vocabulary drops blanks and never joins across them, so a text's ids are those of its stretches in a row.
+    It must have a token for every byte.
     """
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
+        vocab, end = model["vocab"], model["end_of_word_suffix"] or ""
         self.library = Tokenizer.from_file(path)
-        self.vocab, self.end = model["vocab"], model["end_of_word_suffix"] or ""
-        self.merges = {(self.vocab[a], self.vocab[b]): (rank, self.vocab[a + b]) for rank, (a, b) in enumerate(model["merges"])}
+        self.pairs = PairTable({(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(model["merges"])})
         self.letters = _byte_letters()
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        self.inner, self.last = np.zeros((2, 512), np.int64)
+        for letter in self.letters.values():
+            self.inner[ord(letter)], self.last[ord(letter)] = vocab[letter], vocab[letter + end]
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.special = {t: np.array(i, "<u4").tobytes() for t, i in special.items()}
+        self.split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
         self.find_pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        names = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
+        names = {i: t for t, i in [*vocab.items(), *special.items()]}
         self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)])
         self.pieces: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        if _CONTROLS.search(text):
-            return self._encode_stretch(text)
-        return b"".join(map(self.__getitem__, text.split()))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        stretches = [_BLANKS.split(t) if _CONTROLS.search(t) else t.split() for t in texts]
+        self._learn(set(chain.from_iterable(stretches)))
+        return [b"".join(map(self.__getitem__, s)) for s in stretches]
 
-    def __missing__(self, stretch: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+    def _learn(self, stretches: set[str]) -> None:
+        """Make sure that all ``stretches`` are in the mapping."""
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
-        ids = self[stretch] = self._encode_stretch(stretch)
-        return ids
-
-    def _encode_stretch(self, text: str) -> bytes:
-        parts = self.split_special.split(text) if "<|" in text else [text]
-        return b"".join(np.array(self.special[p], "<u4").tobytes() if i % 2 else self._encode_plain(p) for i, p in enumerate(parts))
-
-    def _encode_plain(self, text: str) -> bytes:
+        if len(self.pieces) > REMEMBERED_WORDS:
+            self.pieces.clear()
+        new = {s: self._cut(s) for s in stretches.difference(self)}
+        unknown = [*set(chain.from_iterable(new.values())).difference(self.pieces, self.special)]
+        self.pieces.update(zip(unknown, self._encode_pieces(unknown), strict=True))
+        self.pieces.update(self.special)
+        for stretch, pieces in new.items():
+            self[stretch] = b"".join(map(self.pieces.__getitem__, pieces))
+
+    def _cut(self, stretch: str) -> Iterable[str]:
+        """Special tokens, and pre-tokens whose bytes are written as printable characters."""
+        if "<|" not in stretch:
+            return self._cut_plain(stretch)
+        parts = self.split_special.split(stretch)
+        return [*chain.from_iterable([p] if i % 2 else self._cut_plain(p) for i, p in enumerate(parts))]
+
+    def _cut_plain(self, text: str) -> list[str]:
+        if text.isascii() and text.isprintable():
+            return self.find_pieces(text.lower())
         if _UNCOMMON.search(text):
-            pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
-            return b"".join([self._encode_piece(p) for p, _ in pieces])
+            return [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))]
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return b"".join([self._encode_piece("".join([self.letters[b] for b in p.encode()])) for p in self.find_pieces(text)])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        """The ids of a pre-token whose bytes are written as printable characters."""
-        ids = self.pieces.get(piece)
-        if ids is None:
-            if len(self.pieces) >= REMEMBERED_WORDS:
-                self.pieces.clear()
-            marked = [*piece[:-1], piece[-1] + self.end]
-            ids = array("I", merge_pairs([self.vocab[s] for s in marked if s in self.vocab], self.merges)).tobytes()
-            self.pieces[piece] = ids
-        return ids
+        return ["".join([self.letters[b] for b in p.encode()]) for p in self.find_pieces(text)]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        if not pieces:
+            return []
+        letters = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
+        lengths = np.array([len(p) for p in pieces])
+        last = np.cumsum(lengths) - 1
+        ids = self.inner[letters]
+        ids[last] = self.last[letters[last]]
+        return self.pairs.merge_words(ids, lengths)
 
 
 def merge_pairs(ids: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
@@ -184,7 +277,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Da
     An existing column ``token_ids`` is replaced.
     """
     field = T.StructField("token_ids", T.ArrayType(T.IntegerType()))
-    return _with_columns(docs, vocabulary, text_col, field, lambda texts, e: _id_lists([e.encode(t or "") for t in texts.to_pylist()]))
+    return _with_columns(docs, vocabulary, text_col, field, lambda texts, e: _id_lists(e.encode([t or "" for t in texts.to_pylist()])))
 
 
 def decode_texts(docs: DataFrame, vocabulary: str, ids_col: str = "token_ids") -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from corpus_texts import ODD_TEXTS, make_docs, sentence
 from tokenizers import Tokenizer
 
-from panelcast.llm.bpe import decode_texts, encode_texts, merge_pairs
+from panelcast.llm.bpe import PairTable, WordEncoder, decode_texts, encode_texts, merge_pairs
 from panelcast.llm.token_counts import WORD_START, WordCounter, count_tokens
 from panelcast.llm.token_files import BLOCK_IDS, pack_ids, read_token_files, unpack_ids, write_token_files
 from panelcast.sources.storage import new_run_root
@@ -40,13 +40,27 @@ def test_merges_equal_repeated_scanning():
     pairs = [(a, b) for a in range(12) for b in range(12)]
     rng.shuffle(pairs)
     merges = {pair: (rank, rng.randrange(12)) for rank, pair in enumerate(pairs[:70])}
+    words, expected = [], []
     for _ in range(300):
-        ids = [rng.randrange(12) for _ in range(rng.randrange(40))]
+        ids = [rng.randrange(12) for _ in range(rng.randrange(90))]
         plain = list(ids)
         while found := min(((merges[p][0], i) for i, p in enumerate(zip(plain, plain[1:])) if p in merges), default=None):
             i = found[1]
             plain[i : i + 2] = [merges[plain[i], plain[i + 1]][1]]
-        assert merge_pairs(ids, merges) == plain
+        assert merge_pairs(list(ids), merges) == plain
+        words.append(ids)
+        expected.append(np.array(plain, "<u4").tobytes())
+    words, expected = [w for w in words if w], [e for e in expected if e]
+    assert PairTable(merges).merge_words(np.concatenate(words), np.array([len(w) for w in words])) == expected
+
+
+def test_texts_encode_alike_after_the_remembered_words_are_dropped(monkeypatch):
+    encoder = WordEncoder(WORD_ENDS)
+    plain = [t or "" for t in texts()]
+    whole = encoder.encode(plain)
+    monkeypatch.setattr("panelcast.llm.bpe.REMEMBERED_WORDS", 5)
+    assert [encoder.encode([t])[0] for t in plain] == whole
+    assert encoder.encode([]) == []
 
 
 @pytest.mark.parametrize("size", [0, 1, BLOCK_IDS - 1, BLOCK_IDS, 3 * BLOCK_IDS + 5])
