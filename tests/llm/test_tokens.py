@@ -10,7 +10,7 @@ from corpus_texts import ODD_TEXTS, make_docs, sentence
 from tokenizers import Tokenizer
 
 from panelcast.llm.bpe import PairTable, WordEncoder, decode_texts, encode_texts, merge_pairs
-from panelcast.llm.token_counts import WORD_START, WordCounter, count_tokens
+from panelcast.llm.token_counts import WORD_START, WordCounter, count_tokens, cut_words, spell_word
 from panelcast.llm.token_files import BLOCK_IDS, pack_ids, read_token_files, unpack_ids, write_token_files
 from panelcast.sources.storage import new_run_root
 
@@ -91,21 +91,31 @@ def test_token_files_of_an_empty_table(spark, make_docs):
     assert read_token_files(spark, path).count() == 0
 
 
-def test_word_counts_equal_the_best_segmentation():
-    counter = WordCounter(PIECES)
+def best_count(counter, text):
+    table = [(0.0, 0)]
+    for end in range(1, len(text) + 1):
+        size = len(text[end - 1].encode())
+        ways = [(table[end - 1][0] + size * counter.rarest, table[end - 1][1] - size)]
+        ways += [(table[s][0] + counter.scores[text[s:end]], table[s][1] - 1) for s in range(max(0, end - counter.longest), end) if text[s:end] in counter.scores]
+        table.append(max(ways))
+    return -table[-1][1]
 
-    def best(text):
-        table = [(0.0, 0)]
-        for end in range(1, len(text) + 1):
-            size = len(text[end - 1].encode())
-            ways = [(table[end - 1][0] + size * counter.rarest, table[end - 1][1] - size)]
-            ways += [(table[s][0] + counter.scores[text[s:end]], table[s][1] - 1) for s in range(end) if text[s:end] in counter.scores]
-            table.append(max(ways))
-        return -table[-1][1]
 
+def test_word_counts_equal_the_best_segmentation():
+    counter = WordCounter(PIECES)
     words = {"the", "there", "therefore", "thereupon", "中文", "🙂", "x" * 200, "lantern12", "Ünï"}
     counter.count([sorted(words)])
-    assert dict(counter) == {w: best(WORD_START + w) for w in words}
+    assert dict(counter) == {w: best_count(counter, WORD_START + w) for w in words}
+
+
+def test_white_space_is_counted():
+    counter = WordCounter(PIECES)
+    blanks = ["a\nb", " a", "  a  ", "\n\n\n", "    ", "if x:\n        return  y;\r\n\n\tz \n end", "a \t b\t\tc", " \n", "a▁b \u3000c"]
+    for text in [*blanks, *[t for t in texts() if t and len(t) < 9000]]:
+        words, whole = cut_words(text), WORD_START + text.replace(" ", WORD_START)
+        assert "".join(map(spell_word, words)) == whole
+        assert counter.count([words]) == [best_count(counter, whole)], text
+    assert counter.count([cut_words(t) for t in ("", "\n\n\n", "a\nb")]) == [0, 4, 3]
 
 
 def test_word_counts_stay_right_when_remembered_words_are_dropped(monkeypatch):
@@ -119,5 +129,5 @@ def test_word_counts_stay_right_when_remembered_words_are_dropped(monkeypatch):
 def test_token_counts_of_odd_rows(make_docs):
     got = {r.doc_id: r for r in count_tokens(make_docs(ODD_TEXTS), PIECES).collect()}
     assert [got[i].n_words for i in range(len(ODD_TEXTS))] == [len((t or "").split()) for t in ODD_TEXTS]
-    assert all((r.n_tokens > 0) == (r.n_words > 0) for r in got.values())
+    assert all((got[i].n_tokens > 0) == bool(t) for i, t in enumerate(ODD_TEXTS))
     assert count_tokens(make_docs([]), PIECES).count() == 0
