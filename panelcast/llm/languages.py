@@ -6,8 +6,9 @@ sample; the better the sample matches the text, the fewer phrases it takes.  The
 phrase count per character, times the logarithm of the sample's size, estimates
 the cross entropy, and the language with the lowest estimate wins.
 
-The automaton is a table with one row per state.  Texts are cut into blocks that
-are parsed side by side, one symbol of all blocks at a time.
+Only the ways that an automaton has are stored, in one hash table for all of them,
+so its size follows the samples and not the number of different letters.  Texts are
+cut into blocks that are parsed side by side, one symbol of all blocks at a time.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from pyspark.sql import types as T
 UNKNOWN = "und"
 BLOCK = 1024
 _LETTER = re.compile(r"[^\W\d_]")
-_NEW_PHRASE = 1 << 30
 
 
 def _symbols(text: str) -> np.ndarray:
@@ -61,12 +61,47 @@ def _automaton(text: list[int]) -> list[dict[int, int]]:
     return ways
 
 
+class WayTable:
+    """Finds where keys lead, for many keys at once: a hash table with linear probing.  Keys and targets are above 0."""
+
+    def __init__(self, keys: np.ndarray, targets: np.ndarray) -> None:
+        bits = max(1, 2 * len(keys)).bit_length()
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.targets = np.zeros(1 << bits, np.int64), np.zeros(1 << bits, np.int32)
+        slots = self._slots(keys)
+        while len(keys):
+            free = self.keys[slots] == 0
+            self.keys[slots[free]] = keys[free]
+            placed = self.keys[slots] == keys
+            self.targets[slots[placed]] = targets[placed]
+            keys, targets, slots = keys[~placed], targets[~placed], (slots[~placed] + 1) & self.last
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The target of each key, 0 for a key that is not there."""
+        slots = self._slots(keys)
+        there = self.keys.take(slots)
+        same = there == keys
+        found = self.targets.take(slots) * same
+        open_ = np.flatnonzero(~same & (there != 0))
+        keys, slots = keys.ravel()[open_], slots.ravel()[open_]
+        while len(open_):
+            slots = (slots + 1) & self.last
+            there = self.keys.take(slots)
+            same = there == keys
+            found.ravel()[open_[same]] = self.targets.take(slots[same])
+            going = ~same & (there != 0)
+            open_, keys, slots = open_[going], keys[going], slots[going]
+        return found
+
+
 class PhraseTables:
-    """The suffix automata of all languages' samples in one table, completed so that every symbol leads on.
+    """The suffix automata of all languages' samples, their states numbered from 1.
 
-    Where an automaton has no way on, the entry leads to where a new phrase goes
-    from its first symbol, and is marked as such.  One more state without any way
-    on is where texts begin and where a symbol that the sample lacks leads to.
+    State 0 has no way on: texts begin there, and a symbol that the sample lacks leads there.  Where a state has no way
+    on, a new phrase begins, and ``restart`` says for each language and symbol where it goes from its first symbol.
     """
 
     def __init__(self, samples: list[str]) -> None:
@@ -74,21 +109,17 @@ class PhraseTables:
         letters = np.unique(np.concatenate(texts))
         self.code_of = np.zeros(int(letters[-1]) + 2, np.int32)
         self.code_of[letters] = np.arange(1, len(letters) + 1)
-        width, tables, starts, begin = len(letters) + 1, [], [], 0
-        for text in texts:
-            ways = [*_automaton(self.code_of[text].tolist()), {}]
-            table = np.full((len(ways), width), -1, np.int64)
-            for state, way in enumerate(ways):
-                table[state, list(way)] = list(way.values())
-            start = len(ways) - 1
-            restart = (begin + np.where(table[0] < 0, start, table[0])) * width + _NEW_PHRASE
-            tables.append(np.where(table < 0, restart, (begin + table) * width))
-            starts.append((begin + start) * width)
+        self.width, begin, keys, targets = len(letters) + 1, 0, [], []
+        self.restart = np.zeros((len(texts), self.width), np.int32)
+        for restart, text in zip(self.restart, texts, strict=True):
+            first, *ways = _automaton(self.code_of[text].tolist())
+            restart[list(first)] = [begin + target for target in first.values()]
+            sizes = np.fromiter(map(len, ways), np.int64, len(ways))
+            symbols = np.fromiter((symbol for way in ways for symbol in way), np.int64, sizes.sum())
+            keys.append(np.repeat(np.arange(begin + 1, begin + len(ways) + 1), sizes) * self.width + symbols)
+            targets.append(begin + np.fromiter((target for way in ways for target in way.values()), np.int64, sizes.sum()))
             begin += len(ways)
-        if begin * width >= _NEW_PHRASE:
-            raise ValueError("the language samples are too large for one table; sample fewer documents or characters")
-        self.next = np.concatenate(tables).astype(np.int32).ravel()
-        self.starts = np.array(starts, np.int32)
+        self.ways = WayTable(np.concatenate(keys), np.concatenate(targets))
         self.weights = np.log2([len(t) + 2 for t in texts])
 
     def entropies(self, texts: list[str]) -> np.ndarray:
@@ -103,12 +134,13 @@ class PhraseTables:
         order = np.argsort(-sizes, kind="stable")
         owner, sizes = owner[order], sizes[order]
         starts = (np.cumsum(lengths) - lengths)[owner] + nth[order] * BLOCK
-        state = np.repeat(self.starts[:, None], len(owner), axis=1)
+        state = np.zeros((len(self.restart), len(owner)), np.int64)
         count = np.zeros(state.shape, np.int32)
         for step, live in enumerate(np.searchsorted(-sizes, -np.arange(sizes[0]))):
-            found = self.next.take(state[:, :live] + codes[starts[:live] + step])
-            count[:, :live] += found >> 30
-            state[:, :live] = found & (_NEW_PHRASE - 1)
+            code = codes[starts[:live] + step]
+            found = self.ways.find(state[:, :live] * self.width + code)
+            count[:, :live] += found == 0
+            state[:, :live] = np.where(found == 0, self.restart.take(code, axis=1), found)
         phrases = np.stack([np.bincount(owner, c, len(texts)) for c in count], axis=1)
         return phrases * self.weights / lengths[:, None]
 

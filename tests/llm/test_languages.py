@@ -30,6 +30,13 @@ def test_phrases_are_the_longest_matches():
         assert tables.entropies([text])[0, 0] == pytest.approx(phrases * tables.weights[0] / len(clean(text)))
 
 
+def test_samples_with_very_many_letters():
+    rng = random.Random(3)
+    samples = ["".join(chr(rng.randrange(0x4E00, 0x9C00)) for _ in range(45_000)) for _ in range(2)]
+    bits = PhraseTables(samples).entropies([samples[0][500:700], samples[1][9000:9050]])
+    assert bits.argmin(axis=1).tolist() == [0, 1]
+
+
 def test_unseen_texts_are_recognised(spark):
     rng = random.Random(2)
     rows = [(i, text_of(lang, rng, rng.randrange(3, 3000 if i % 50 == 0 else 60)), lang) for i in range(400) for lang in [rng.choice(["aa", "bb"])]]
