@@ -17,8 +17,11 @@ from panelcast.sources.storage import new_run_root, persist_and_reload
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without text or without a letter go."""
-    found = languages.identify_languages(docs, jobs.learn_languages(docs))
+    """Documents in a language that the labelled ones teach; those without text or without a letter go.
+
+    Where no labelled document teaches a language, all text counts as one language and stays.
+    """
+    found = languages.identify_languages(docs, jobs.learn_languages(docs) or {"any": " "})
     return found.where(F.col("lang_pred") != languages.UNKNOWN).select(*docs.columns)
 
 
