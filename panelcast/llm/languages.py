@@ -149,7 +149,8 @@ def sample_languages(labelled: DataFrame, key: Column, documents: int = 200, cha
     """For each language of the rows ``text, lang``, a sample of text to learn it from.
 
     About ``documents`` texts per language are drawn by a hash of ``key``, which makes the draw repeatable, and at most
-    ``characters`` from the start of each are used.  Rows without text or language are left out.  The sample is bounded
+    ``characters`` of each are used, from a place in the whole text that the hash chooses too, so that an opening which
+    many texts share is not all that is learnt.  Rows without text or language are left out.  The sample is bounded
     by these two parameters and the number of languages, so it may pass through the driver.
     """
     rows = labelled.where("text is not null and lang is not null").withColumn("draw", F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30))
@@ -157,7 +158,9 @@ def sample_languages(labelled: DataFrame, key: Column, documents: int = 200, cha
     if not counts:
         return {}
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, documents / n))])
-    drawn = rows.where(F.col("draw") < share[F.col("lang")]).select("lang", "draw", F.substring("text", 1, characters).alias("text"))
+    places = F.greatest(F.length("text") - characters, F.lit(0)) + 1
+    part = F.substring("text", (F.pmod(F.xxhash64(key, F.lit("place")), places) + 1).cast("int"), F.lit(characters))
+    drawn = rows.where(F.col("draw") < share[F.col("lang")]).select("lang", "draw", part.alias("text"))
     samples: dict[str, list[str]] = {}
     for row in sorted(drawn.collect(), key=lambda r: (r.lang, r.draw, r.text)):
         samples.setdefault(row.lang, []).append(row.text)

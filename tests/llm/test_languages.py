@@ -47,6 +47,15 @@ def test_unseen_texts_are_recognised(spark):
     assert all(0 <= r.lang_score <= 1 for r in got)
 
 
+def test_shared_openings_do_not_hide_the_language(spark):
+    rng = random.Random(4)
+    opening = text_of("bb", rng, 90)
+    rows = [(i, opening + " " + text_of("aa", rng, 600), "aa") for i in range(40)] + [(i, text_of("bb", rng, 600), "bb") for i in range(40, 80)]
+    samples = sample_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id"))
+    assert len(opening) > 400
+    assert sum(samples["aa"].count(w) for w in TONGUES["aa"]) > 5 * sum(samples["aa"].count(w) for w in TONGUES["bb"])
+
+
 def test_odd_rows_and_nothing_to_learn(spark, make_docs):
     got = {r.doc_id: r for r in identify_languages(make_docs(ODD_TEXTS), {"aa": "lomi tarna", "bb": "grukh"}).collect()}
     for i, text in enumerate(ODD_TEXTS):
