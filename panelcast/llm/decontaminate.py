@@ -112,7 +112,7 @@ def build_patterns(texts: list[str | None]) -> list[Patterns]:
 
 
 def _marked(batch: pa.RecordBatch, text_at: int, tables: list[Patterns], names: np.ndarray) -> tuple[list, list, list]:
-    """Per row: the number of words, the hit word positions and the names of the items found."""
+    """Per row: the number of words, the hit word positions and the names of the items found that have one."""
     words, first = hash_words(batch.column(text_at), ALPHANUMERIC)
     cover = np.zeros(len(words) + 1, np.int64)
     doc_items = [np.empty((0, 2), np.int64)]
@@ -128,7 +128,7 @@ def _marked(batch: pa.RecordBatch, text_at: int, tables: list[Patterns], names:
     pairs = np.unique(np.concatenate(doc_items), axis=0)
     item_bounds = np.searchsorted(pairs[:, 0], np.arange(batch.num_rows + 1))
     hits = [(hit[a:b] - start).astype(np.int32) for a, b, start in zip(bounds[:-1], bounds[1:], first[:-1], strict=True)]
-    found = [names[pairs[a:b, 1]].tolist() for a, b in zip(item_bounds[:-1], item_bounds[1:], strict=True)]
+    found = [[name for name in names[pairs[a:b, 1]] if name is not None] for a, b in zip(item_bounds[:-1], item_bounds[1:], strict=True)]
     return np.diff(first).tolist(), hits, found
 
 
@@ -136,14 +136,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str
     """``docs`` with ``n_words``, ``hit_words`` (positions of words inside an occurrence) and ``hit_items`` (item ids as strings).
 
     Words are runs of ASCII letters, digits and non-ASCII characters, ASCII letters lower-cased.  A NULL or empty text has no words and
-    no hits; an item without words matches nothing, and an item without an id is left out.  Repeated items count once.  An empty
-    benchmark gives rows without hits.  Columns of ``docs`` with the new names are replaced.
+    no hits; an item without words matches nothing.  The text of an item without an id is searched for too, but ``hit_items`` cannot
+    name it.  Repeated items count once.  An empty benchmark gives rows without hits.  Columns of ``docs`` with the new names are replaced.
 
     Item texts go to the executors in passes of ``PASS_BYTES``, whatever the size of the benchmark.
     """
     spark = docs.sparkSession
     added = ["n_words", "hit_words", "hit_items"]
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), "text").where("item is not null")
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), "text")
     passes = max(1, ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PASS_BYTES))
     columns = [c for c in docs.columns if c not in added]
     text_at = columns.index(text_col)
@@ -152,7 +152,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str
     schema = T.StructType([*out.schema, *T._parse_datatype_string("n_words long, new_words array<int>, new_items array<string>")])
     root = new_run_root(spark, "decontamination")
     for turn in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == turn).collect()
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == turn).collect()
         sent = spark.sparkContext.broadcast((build_patterns([r.text for r in part]), np.array([r.item for r in part], object)))
 
         def mark(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:

@@ -3,10 +3,16 @@
 from corpus_texts import ODD_TEXTS, make_docs
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import drop_benchmark_leaks, keep_known_languages
 
 
 def test_unlabelled_documents_stay(spark, make_docs):
     docs = make_docs(ODD_TEXTS).withColumn("lang", F.lit(None).cast("string"))
     kept = {r.doc_id for r in keep_known_languages(spark, docs, "").collect()}
     assert kept == {i for i, t in enumerate(ODD_TEXTS) if any(c.isalpha() for c in t or "")}
+
+
+def test_leaks_of_items_without_an_id_go(spark, make_docs, tmp_path):
+    spark.createDataFrame([(None, "some passage")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = drop_benchmark_leaks(spark, make_docs(["with some passage", "without"]), str(tmp_path)).collect()
+    assert [r.text for r in kept] == ["without"]

@@ -23,18 +23,19 @@ def search(text, items):
         for at in range(len(said) - size + 1):
             if tuple(said[at : at + size]) in windows:
                 hits |= set(range(at, at + size))
-                found.add(str(item))
+                found |= {str(item)} - {"None"}
     return len(said), sorted(hits), sorted(found)
 
 
 def corpus():
     rng = random.Random(3)
     passages = [sentence(rng, n) for n in (25, 10, 11, 9, 4, 2)]
-    items = [*enumerate(passages), (10, passages[0]), (11, None), (12, ""), (13, "中文"), (14, "lone")]
+    items = [*enumerate(passages), (10, passages[0]), (11, None), (12, ""), (13, "中文"), (14, "lone"), (None, "nameless passage"), (None, "another one")]
     texts = [*ODD_TEXTS, *passages]
     for passage in passages:
         part = passage.split()[3:]
         texts += [sentence(rng, 30) + ". " + passage.upper() + "! " + sentence(rng, 5), " ".join(part), "lone " + ", ".join(part * 2)]
+    texts += ["a nameless passage, lone", "Another one"]
     texts += [sentence(rng, 1500) + " " + passages[0], *[sentence(rng, 40) for _ in range(20)]]
     return texts, items
 
