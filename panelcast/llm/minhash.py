@@ -1,8 +1,8 @@
 """Near-duplicate detection with b-bit MinHash signatures and exact confirmation.
 
 A text's set holds its distinct word shingles.  Texts with identical sets are
-collapsed first.  Each distinct set gets 128 minima; groups of four name its
-buckets, and of every minimum only two low bits are kept, packed into four
+collapsed first.  Each distinct set gets 128 minima; groups of them name its
+buckets, the smaller the lower the threshold is, and of every minimum only two low bits are kept, packed into four
 longs.  The packed signatures estimate a candidate pair's similarity by counting
 bits, corrected for chance agreement, and discard pairs that are far from the
 threshold.  Every remaining pair is confirmed on the full sets.
@@ -14,8 +14,8 @@ they come from.  Only buckets whose members are then still in different
 components are compared across those components, after a longer signature has
 sorted out most pairs.
 
-At a similarity of 0.75 a pair misses every bucket with probability 5e-6, and
-the bit estimate discards it with probability below 1e-6.
+A pair at the threshold misses every bucket with probability 1e-5 at most, and the
+bit estimate discards it with probability below 1e-6.
 """
 
 from __future__ import annotations
@@ -35,13 +35,14 @@ from panelcast.sources.storage import new_run_root, persist_and_reload
 
 SHINGLE_WORDS = 5
 MINIMA = 128
-BAND_MINIMA = 4
+#: The most that a pair at the threshold may be likely to share no bucket.
+MISS_RATE = 1e-5
 #: Minima of the longer signature that only documents in mixed buckets get.
 FINE_MINIMA = 1024
 
 _rng = np.random.default_rng(20240531)
 _MULTIPLIERS = _rng.integers(0, 2**63, FINE_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BAND_MULTIPLIERS = _rng.integers(0, 2**63, (MINIMA // BAND_MINIMA, BAND_MINIMA), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_MULTIPLIERS = _rng.integers(0, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE_MULTIPLIERS = _rng.integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -73,7 +74,18 @@ def _packed(minima: np.ndarray) -> np.ndarray:
     return ((minima & np.uint64(3)).reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_minima(percent: int) -> int:
+    """The most minima that may name a bucket for pairs of ``percent`` percent to be found, but for ``MISS_RATE``."""
+    if 0 < percent <= 100:
+        for size in range(MINIMA, 0, -1):
+            if (1 - (percent / 100) ** size) ** (MINIMA // size) <= MISS_RATE:
+                return size
+    raise ValueError(f"near-duplicates can be found from 9 to 100 percent, not {percent}")
+
+
+def _sign(batches: Iterator[pa.RecordBatch], band_size: int) -> Iterator[pa.RecordBatch]:
+    used = MINIMA - MINIMA % band_size
+    multipliers = _BAND_MULTIPLIERS[:used].reshape(-1, band_size)
     for batch in batches:
         for begin in range(0, batch.num_rows, 1024):
             part = batch.slice(begin, 1024)
@@ -83,7 +95,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys.append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                 least = _minima(shingles, MINIMA)
                 packed.append(_packed(least))
-                band = (least.reshape(-1, BAND_MINIMA) * _BAND_MULTIPLIERS).sum(axis=1, dtype=np.uint64)
+                band = (least[:used].reshape(-1, band_size) * multipliers).sum(axis=1, dtype=np.uint64)
                 bands.append(mix(band + np.arange(len(band), dtype=np.uint64)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(packed, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
@@ -128,17 +140,19 @@ def _confirm(percent: int) -> object:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """One row per input row: ``id, n_shingles, component_id, kept``.
 
-    Two documents are linked when their shingle sets share at least ``percent`` percent of their union.
+    Two documents are linked when their shingle sets share at least ``percent`` percent of their union;
+    ``percent`` must be from 9 to 100.
     ``component_id`` is the smallest id reachable over links, the row's own included, and ``kept`` marks the row that
     has it.  Texts without words (NULL, empty, blank) are linked with nothing.  Rows that share an id count as one
     document.  A row without an id is linked with nothing, has no ``component_id`` and is kept.  An empty table
     gives an empty result.  Other columns are ignored.
     """
+    band_size = band_minima(percent)
     spark = docs.sparkSession
     root = new_run_root(spark, "near_duplicates")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = T.StructType([docs.schema["id"], *T._parse_datatype_string("n_shingles long, set_key binary, packed array<long>, bands array<long>")])
-    signed = persist_and_reload(spark, docs.mapInArrow(_sign, schema), f"{root}/signed")
+    signed = persist_and_reload(spark, docs.mapInArrow(lambda batches: _sign(batches, band_size), schema), f"{root}/signed")
 
     with_words = signed.where("set_key is not null and id is not null")
     sets = with_words.groupBy("set_key").agg(F.min(F.struct("id", "packed", "bands")).alias("s")).select("set_key", "s.*")

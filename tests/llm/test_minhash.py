@@ -2,10 +2,11 @@
 
 import random
 
+import pytest
 from corpus_texts import ODD_TEXTS, make_docs, sentence
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.minhash import near_duplicates
+from panelcast.llm.minhash import band_minima, near_duplicates
 from panelcast.sources.storage import new_run_root
 
 
@@ -61,6 +62,22 @@ def test_matches_all_pairs(make_docs):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_pairs_at_a_low_threshold_are_found(make_docs):
+    texts = []
+    for pair in range(60):
+        own = [f"w{pair}x{i}" for i in range(64)]
+        texts += [" ".join(own), " ".join(own[:44] + [f"v{pair}x{i}" for i in range(20)])]
+    got = near_duplicates(make_docs(texts), percent=50).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(120)}
+
+
+def test_minima_of_a_band():
+    assert [band_minima(p) for p in (9, 50, 75)] == [1, 2, 4]
+    for percent in (0, 8, 101):
+        with pytest.raises(ValueError, match="percent"):
+            band_minima(percent)
+
+
 def test_missing_ids_and_empty_table(make_docs):
     text = "one two three four five six"
     got = near_duplicates(make_docs([text, text, text], [None, 4, 9])).collect()
