@@ -49,13 +49,18 @@ class FoldConfig:
 
 @dataclass(frozen=True)
 class ModelConfig:
-    """Boosted-tree settings; the names follow Spark's GBTClassifier."""
+    """Boosted-tree settings.  ``subsampling_rate`` and ``feature_subset`` are the shares of rows and features that each tree sees;
+    ``min_child_weight``, ``min_gain``, ``reg_alpha`` and ``reg_lambda`` restrain splits and leaf values."""
 
     max_iter: int = 200
     max_depth: int = 6
     step_size: float = 0.1
     subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
+    feature_subset: float = 0.8
+    min_child_weight: float = 1.0
+    min_gain: float = 0.0
+    reg_alpha: float = 0.0
+    reg_lambda: float = 1.0
     seed: int = 42
     calibration: str = "isotonic"
     calibration_folds: int = 3

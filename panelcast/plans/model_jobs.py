@@ -144,7 +144,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
     rows = stored_training_set(spark, data_dir)
     names = feature_columns(rows)
-    model = md.calibrated_classifier(rows, names, DEFAULTS.model, method, parallelism=3)
+    model = md.calibrated_classifier(rows, names, DEFAULTS.model, method)
     return model.raw_and_calibrated(rows.select(*KEYS, "label", *names)).select(*KEYS, "label", "raw", "calibrated")
 
 
@@ -167,7 +167,7 @@ def select_by_mutual_info(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def run_walk_forward(spark: SparkSession, rows: DataFrame, names: list[str], model_dir: str, fit=None,
-                     parallelism: int = 8, purge: bool = False) -> WalkForwardResult:
+                     parallelism: int = 4, purge: bool = False) -> WalkForwardResult:
     """Walk-forward training; the last fold's model and the fold metrics are saved under ``model_dir``.
 
     The metrics are written last, so a folder that has them holds a finished training: it is loaded and nothing is fitted.
@@ -175,11 +175,11 @@ def run_walk_forward(spark: SparkSession, rows: DataFrame, names: list[str], mod
     if storage.table_exists(spark, model_dir + "/metrics"):
         model, meta = load_model(spark, model_dir + "/model")
         metrics = storage.read_table(spark, model_dir + "/metrics")
-        return WalkForwardResult(metrics, None, None, {}, None, model, json.loads(meta["options"]))
-    result = walk_forward(spark, rows, names, replace(DEFAULTS.folds, purge=purge), DEFAULTS.model, parallelism=parallelism, fit=fit)
+        return WalkForwardResult(metrics, None, None, {}, None, model, {}, json.loads(meta["options"]))
+    result = walk_forward(spark, rows, names, model_dir, replace(DEFAULTS.folds, purge=purge), DEFAULTS.model, parallelism=parallelism, fit=fit)
     if result.last_model is None:
         return result
-    save_model(spark, result.last_model, model_dir + "/model", result.last_model.names, result.metrics, result.options)
+    save_model(spark, result.last_model, model_dir + "/model", result.metrics, result.options)
     write_metrics(result.metrics, model_dir + "/metrics.json")
     result.metrics = storage.persist_and_reload(spark, result.metrics, model_dir + "/metrics")
     return result
@@ -224,8 +224,8 @@ def enhanced_fit(select_top: int | None = 50, n_trials: int = 30, selection_tree
     def fit(train: DataFrame, names: list[str]):
         chosen = list(names)
         if select_top is not None and len(names) > select_top:
-            probe = md.train_classifier(train, names, DEFAULTS.model, maxIter=selection_trees)
-            ranked = sorted(md.tree_importances(probe, names), key=lambda t: (-t[1], t[0]))
+            probe = md.train_classifier(train, names, DEFAULTS.model, max_iter=selection_trees)
+            ranked = sorted(md.tree_importances(probe), key=lambda t: (-t[1], t[0]))
             chosen = sorted(n for n, _ in ranked[:select_top])
         overrides = {}
         if n_trials > 0:
@@ -234,7 +234,7 @@ def enhanced_fit(select_top: int | None = 50, n_trials: int = 30, selection_tree
             except Exception:
                 log.exception("tuning failed; using the configured settings")
                 overrides = {}
-        return md.calibrated_classifier(train, chosen, DEFAULTS.model, parallelism=3, **overrides)
+        return md.calibrated_classifier(train, chosen, DEFAULTS.model, **overrides)
 
     return fit
 
@@ -259,8 +259,8 @@ def train_walk_forward_enhanced(spark: SparkSession, data_dir: str, use_triple_b
     return run_walk_forward(spark, rows, names, model_dir, fit=fit, parallelism=4).metrics
 
 
-def importances_table(spark: SparkSession, model, names: list[str]) -> DataFrame:
-    return spark.createDataFrame(md.tree_importances(model, names), "feature string, importance double")
+def importances_table(spark: SparkSession, model: md.CalibratedModel) -> DataFrame:
+    return spark.createDataFrame(md.tree_importances(model), "feature string, importance double")
 
 
 def last_fold_model(spark: SparkSession, rows: DataFrame, names: list[str]):
@@ -273,7 +273,7 @@ def last_fold_model(spark: SparkSession, rows: DataFrame, names: list[str]):
         raise RuntimeError("no walk-forward fold fits the label dates")
     last = sorted(kept)[-1]
     train = split_rows(data, last, "train", kept[last])
-    return md.calibrated_classifier(train, kept[last], DEFAULTS.model, parallelism=3), kept[last]
+    return md.calibrated_classifier(train, kept[last], DEFAULTS.model), kept[last]
 
 
 def generate_outlooks(spark: SparkSession, data_dir: str, as_of: str | None = None, output_path: str | None = None,
@@ -295,7 +295,7 @@ def generate_outlooks(spark: SparkSession, data_dir: str, as_of: str | None = No
         model, names = last_fold_model(spark, labelled_rows(spark, data_dir), MARKET)
     if as_of is None:
         as_of = prices.agg(F.max("date")).first()[0].isoformat()
-    out = outlook(feats, prices, model.predict, names, as_of, importances_table(spark, model, names), DEFAULTS.decisions)
+    out = outlook(feats, prices, model.predict, names, as_of, importances_table(spark, model), DEFAULTS.decisions)
     path = output_path or storage.new_run_root(spark, "outlook") + "/outlook.json"
     write_outlooks(out, path)
     return read_outlooks(spark, path)
@@ -309,7 +309,7 @@ def model_store(spark: SparkSession, data_dir: str, model_dir: str | None = None
     scored = md.positive_probability(model, rows)
     metrics = fold_metrics(scored.withColumn("window", F.lit("all")).withColumn("split", F.lit("train")))
     path = model_dir or storage.new_run_root(spark, "model_store") + "/model"
-    saved = save_model(spark, model, path, names, metrics, {"calibration": None, "target": "forward"})
+    saved = save_model(spark, model, path, metrics, {"calibration": None, "target": "forward"})
     reloaded, meta = load_model(spark, path)
     if meta["features"] != saved["features"] or meta["metrics"] != saved["metrics"]:
         raise RuntimeError("model metadata changed on reload")

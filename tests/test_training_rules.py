@@ -8,7 +8,6 @@ from dataclasses import replace
 
 import pandas as pd
 import pytest
-from pyspark.ml.linalg import Vectors
 
 from panelcast.config import DEFAULTS, FoldConfig
 from panelcast.operators import model as md
@@ -47,7 +46,7 @@ def test_fold_dates_from_a_leap_day():
 def test_logistic_calibration_never_falls(spark):
     rows = spark.createDataFrame([(i / 100, int(i < 50)) for i in range(100)], "score double, label int")
     fitted = md.fit_calibration("platt", rows, "score")
-    assert fitted.coefficients == Vectors.dense([0.0]) or fitted.coefficients[0] >= 0
+    assert fitted.slope >= 0
 
 
 def test_one_bad_headline_does_not_spoil_its_chunk(spark):
@@ -87,13 +86,33 @@ def test_walk_forward_finds_the_signal_and_restarts_without_fitting(spark, signa
     def no_fit(*args, **kwargs):
         raise AssertionError("a finished training must not fit again")
 
-    monkeypatch.setattr(md, "fit_member", no_fit)
+    monkeypatch.setattr(md, "fit_trees", no_fit)
     again = model_jobs.run_walk_forward(spark, signal_rows, ["x", "noise"], folder)
     assert sorted(again.metrics.collect()) == sorted(first.metrics.collect())
     scored = [sorted(m.last_model.predict(signal_rows.limit(50)).collect()) for m in (first, again)]
     assert scored[0] == scored[1]
 
 
+def test_a_stop_between_folds_loses_only_the_unfinished_ones(spark, signal_rows, monkeypatch):
+    monkeypatch.setattr(model_jobs, "DEFAULTS", replace(DEFAULTS, model=SMALL, folds=FoldConfig(train_years=5)))
+    folder = storage.new_run_root(spark, "test_stop")
+    fitted = []
+
+    def fit(stop_after):
+        def one(train, names):
+            if len(fitted) == stop_after:
+                raise RuntimeError("stopped")
+            fitted.append(train.first()["window"])
+            return md.calibrated_classifier(train, names, SMALL)
+
+        return one
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        model_jobs.run_walk_forward(spark, signal_rows, ["x"], folder, fit=fit(1), parallelism=1)
+    result = model_jobs.run_walk_forward(spark, signal_rows, ["x"], folder, fit=fit(None), parallelism=1)
+    assert len(fitted) == len(set(fitted)) == len(result.models) >= 2
+
+
 def test_enhanced_model_is_saved_with_the_features_it_was_fitted_on(spark, signal_rows, monkeypatch):
     monkeypatch.setattr(model_jobs, "DEFAULTS", replace(DEFAULTS, model=SMALL))
     folder = storage.new_run_root(spark, "test_enhanced")
@@ -103,7 +122,7 @@ def test_enhanced_model_is_saved_with_the_features_it_was_fitted_on(spark, signa
 
 
 def test_tuning_reports_every_trial(spark, signal_rows, monkeypatch):
-    short = [s | {"maxIter": 2, "maxDepth": 2} for s in draw_settings(2)]
+    short = [s | {"max_iter": 4, "max_depth": 2, "min_gain": 0.0} for s in draw_settings(2)]
     monkeypatch.setattr("panelcast.operators.tuning.draw_settings", lambda n, seed: short[:n])
     best, table = tune(spark, signal_rows, ["x", "noise"], n_trials=2)
     trials = table.collect()
