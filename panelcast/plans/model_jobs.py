@@ -21,18 +21,20 @@ from panelcast.operators.assemble import REGIME_COLUMNS, attach_by_date
 from panelcast.operators.dataset import impute, join_labels, walk_forward_folds as fold_layout
 from panelcast.operators.dataset import common_features as common_names
 from panelcast.operators.dataset import tag_folds
+from panelcast.operators.decisions import top_importances
 from panelcast.operators.macro_features import MACRO_FEATURES
 from panelcast.operators.market import feature_names, market_features
 from panelcast.operators.metrics import fold_metrics
 from panelcast.operators.outlook import outlook
+from panelcast.operators.outlook import outlook_history as outlook_by_month
 from panelcast.operators.tuning import tune
-from panelcast.operators.walk_forward import WalkForwardResult, walk_forward
+from panelcast.operators.walk_forward import WalkForwardResult, fold_rows, kept_features, models_before_tests, split_rows, walk_forward
 from panelcast.plans import inputs, label_jobs
 from panelcast.plans.label_jobs import BARRIER_LABELS_SQL, FORWARD_LABELS_SQL
 from panelcast.plans.market_jobs import LIQUIDITY_SQL, MARKET_FEATURES_SQL, MOMENTUM_SQL, TREND_SQL
 from panelcast.sources import storage
 from panelcast.sources.model_store import load_model, save_model
-from panelcast.sources.reports import read_outlooks, write_metrics, write_outlooks
+from panelcast.sources.reports import read_importances, read_outlooks, write_importances, write_metrics, write_outlooks
 
 log = logging.getLogger(__name__)
 
@@ -265,8 +267,6 @@ def importances_table(spark: SparkSession, model: md.CalibratedModel) -> DataFra
 
 def last_fold_model(spark: SparkSession, rows: DataFrame, names: list[str]):
     """The model the walk-forward keeps: the calibrated fit on the last fold's train split only."""
-    from panelcast.operators.walk_forward import fold_rows, kept_features, split_rows
-
     data = fold_rows(spark, rows, DEFAULTS.folds)
     kept = kept_features(data, names)
     if not kept:
@@ -301,6 +301,32 @@ def generate_outlooks(spark: SparkSession, data_dir: str, as_of: str | None = No
     return read_outlooks(spark, path)
 
 
+def outlook_history(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The outlook as of every month end over the label span, from models that knew no price of their test span.
+
+    It shows what the action and size rules would have said at the time.  A restart with the same ``model_dir`` keeps the folds fitted before.
+    """
+    data = fold_rows(spark, rows_with_label_end(spark, data_dir), DEFAULTS.folds)
+    first, last = data.rows.agg(F.min("date"), F.max("date")).first()
+    models = models_before_tests(spark, data, kept_features(data, MARKET), model_dir or storage.new_run_root(spark, "outlook_history"), DEFAULTS.model)
+    prices = inputs.prices(spark, data_dir)
+    starts = {window: start for (window, split), (start, _) in data.spans.items() if split == "test"}
+    return outlook_by_month(market_features(prices, DEFAULTS.market), prices, models, starts, first, last, DEFAULTS.decisions)
+
+
+def feature_importances(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """How much each feature counts in the last fold's model: stored beside the model, read back and ranked."""
+    if model_path is None:
+        model_path = storage.new_run_root(spark, "importances") + "/model"
+        model, _ = last_fold_model(spark, labelled_rows(spark, data_dir), MARKET)
+        save_model(spark, model, model_path)
+    else:
+        model, _ = load_model(spark, model_path)
+    stored = f"{model_path}/importances.csv"
+    write_importances(importances_table(spark, model), stored)
+    return top_importances(read_importances(spark, stored), len(model.names))
+
+
 def model_store(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Save the pooled classifier with its features, time and metrics; reload it and score with both."""
     rows = stored_training_set(spark, data_dir)
