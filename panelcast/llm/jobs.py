@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, chat, decontaminate, exact_dedup, languages, lexical_search, minhash, sharding, token_counts, token_files, url_filter
+from panelcast.llm import bpe, chat, decontaminate, exact_dedup, languages, lexical_search, minhash, phrases, sharding, token_counts, token_files, url_filter
 from panelcast.llm.url_filter import UrlRule
 from panelcast.sources.storage import new_run_root
 
@@ -124,3 +124,8 @@ def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best by their words: ``item_id, rank, doc_id, score``."""
     return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases per language whose words attract each other most: ``lang, rank, phrase, a, l, r, n, score``."""
+    return phrases.strongest_phrases(_table(spark, data_dir, "documents"))
