@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, chat, decontaminate, exact_dedup, languages, lexical_search, minhash, phrases, sharding, token_counts, token_files, url_filter
+from panelcast.llm import bpe, chat, decontaminate, exact_dedup, language_model, languages, lexical_search, minhash, phrases, sharding, token_counts, token_files, url_filter
 from panelcast.llm.url_filter import UrlRule
 from panelcast.sources.storage import new_run_root
 
@@ -129,3 +129,11 @@ def rank_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases per language whose words attract each other most: ``lang, rank, phrase, a, l, r, n, score``."""
     return phrases.strongest_phrases(_table(spark, data_dir, "documents"))
+
+
+def score_document_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a word model that a fifth of the documents is held out from."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    scored = language_model.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
