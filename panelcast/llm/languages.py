@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,6 @@ from pyspark.sql import types as T
 
 UNKNOWN = "und"
 BLOCK = 1024
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _symbols(text: str) -> np.ndarray:
@@ -167,12 +165,6 @@ def sample_languages(labelled: DataFrame, key: Column, documents: int = 200, cha
     return {lang: " ".join(texts) for lang, texts in samples.items()}
 
 
-@lru_cache(maxsize=1)
-def _tables(samples: tuple[str, ...]) -> PhraseTables:
-    """The tables of the samples, built once in each Python process."""
-    return PhraseTables(list(samples))
-
-
 def identify_languages(docs: DataFrame, samples: dict[str, str], text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score``, from the whole text and nothing else.
 
@@ -184,18 +176,19 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], text_col: str =
     columns = [c for c in docs.columns if c not in added]
     docs, text_at = docs.select(*columns), columns.index(text_col)
     schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())])
-    sent = docs.sparkSession.sparkContext.broadcast(dict(sorted(samples.items())))
+    names = sorted(samples)
+    # Spark drops a broadcast from a Python process when later tasks don't use it, so the tables hold no memory after this.
+    sent = docs.sparkSession.sparkContext.broadcast(PhraseTables([samples[name] for name in names]) if names else None)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [*sent.value]
         for batch in batches:
             for begin in range(0, batch.num_rows, 1024):
                 part = batch.slice(begin, 1024)
                 texts = part.column(text_at).to_pylist()
-                known = [i for i, t in enumerate(texts) if names and t and _LETTER.search(t)]
+                known = [i for i, t in enumerate(texts) if names and t and any(map(str.isalpha, t))]
                 lang, score = [UNKNOWN] * len(texts), [0.0] * len(texts)
                 if known:
-                    bits = _tables(tuple(sent.value.values())).entropies([texts[i] for i in known])
+                    bits = sent.value.entropies([texts[i] for i in known])
                     best, ranked = bits.argmin(axis=1), np.sort(bits, axis=1)
                     sure = 1 - ranked[:, 0] / ranked[:, 1] if len(names) > 1 else np.ones(len(known))
                     for i, b, s in zip(known, best, sure, strict=True):

@@ -62,4 +62,6 @@ def test_odd_rows_and_nothing_to_learn(spark, make_docs):
         assert (got[i].lang_pred == "und") == (not any(c.isalpha() for c in text or "")), text
     labelled = spark.createDataFrame([(1, None, "aa"), (2, "x", None)], "doc_id long, text string, lang string")
     assert sample_languages(labelled, F.col("doc_id")) == {}
+    signs = make_docs(["½", "² ①", "Ⅷ 12"])
+    assert {r.lang_pred for r in identify_languages(signs, {"en": "some text", "fr": "du texte"}).collect()} == {"und"}
     assert {r.lang_pred for r in identify_languages(make_docs(["some text"]), {}).collect()} == {"und"}
