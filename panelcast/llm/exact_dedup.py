@@ -82,7 +82,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         if rows.isEmpty():
             break
         run *= RUN_GROWTH
-    return _choose(reduce(DataFrame.unionByName, levels)).select(
+    return _choose(reduce(DataFrame.unionByName, levels), f"{root}/best").select(
         F.col("id").alias(id_col), F.col("keep_id"), F.col("size").alias("group_size"), F.col("kept"), "text_sha256"
     )
 
@@ -101,11 +101,15 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return rows.withColumn("__nth", F.row_number().over(same)).where("__nth = 1").select(*docs.columns)
 
 
-def _choose(settled: DataFrame) -> DataFrame:
-    """Name the row that stays in each settled group."""
+def _choose(settled: DataFrame, path: str) -> DataFrame:
+    """Name the row that stays in each settled group.
+
+    The choice is written to ``path`` first: Spark splits a group that holds many rows only where both sides of the join are plain shuffles.
+    """
     order = F.struct((-F.col("n_chars")).alias("n"), F.col("id").isNull().alias("no_id"), "id", "row")
     groups = settled.where("size > 1")
     best = groups.groupBy("level", "group").agg(F.min(order).alias("best"))
+    best = persist_and_reload(settled.sparkSession, best, path)
     named = groups.join(best.hint("merge"), ["level", "group"]).select(
         "id", F.col("best.id").alias("keep_id"), "size", (F.col("best.row") == F.col("row")).alias("kept"), "text_sha256"
     )
