@@ -180,7 +180,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.parquet(path)
     totals = files.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
     earlier = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    files = files.join(totals.select("part", F.coalesce(earlier, F.lit(0).cast("long")).alias("parts_before")), "part")
+    # One row per writing task, so the packed ids stay where they are.
+    files = files.join(F.broadcast(totals.select("part", F.coalesce(earlier, F.lit(0).cast("long")).alias("parts_before"))), "part")
     schema = T.StructType([
         T.StructField("id", files.schema["ids"].dataType.elementType), T.StructField("start", T.LongType()), T.StructField("token_ids", T.BinaryType()),
     ])
