@@ -19,10 +19,14 @@ from panelcast.sources.storage import new_run_root, persist_and_reload
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; those without text or without a letter go.
 
-    Where no labelled document teaches a language, all text counts as one language and stays.
+    Documents without a label get the language found.  Where no labelled document teaches a language, all text counts as one language
+    and stays as it is.
     """
-    found = languages.identify_languages(docs, jobs.learn_languages(docs) or {"any": " "})
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).select(*docs.columns)
+    samples = jobs.learn_languages(docs)
+    found = languages.identify_languages(docs, samples or {"any": " "}).where(F.col("lang_pred") != languages.UNKNOWN)
+    if samples:
+        found = found.withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return found.select(*docs.columns)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
