@@ -17,13 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.words import BLANK_SEPARATED, hash_words, mix
+from panelcast.llm.words import BLANK_SEPARATED, hash_words, in_slices, mix
 from panelcast.sources.storage import new_run_root, persist_and_reload
 
 #: Up to this many frequent phrases go to every task (8 bytes each); more are joined with the occurrences instead.
 SENT_PHRASES = 4_000_000
 #: Occurrences that a task counts at a time.
-COUNTED = 4_000_000
+COUNTED = 2_000_000
 PIECE_ENDS = r"[.,;:!?\n\x0b\f\r]"
 NO_LANGUAGE = "und"
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -48,7 +48,7 @@ def _count(found: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
     """A task that counts the ids that ``found`` sees in its batches, a bounded number at a time."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
-        for batch in batches:
+        for batch in in_slices(batches):
             waiting.append(found(batch))
             size += len(waiting[-1])
             if size >= COUNTED:
@@ -126,7 +126,7 @@ def _word_relation(texts: DataFrame, frequent: DataFrame, path: str) -> tuple[Da
 
     def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set = set()
-        for batch in batches:
+        for batch in in_slices(batches):
             words, first, first_piece, pieces = _word_ids(batch)
             kept = _keep(words, sent.value if sent else None)
             piece_of = np.repeat(np.arange(len(pieces)), np.diff(first))
@@ -154,7 +154,7 @@ def _next_relation(relation: DataFrame, frequent: DataFrame, path: str) -> tuple
 
     def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set = set()
-        for batch in batches:
+        for batch in in_slices(batches):
             joined, ends = _joined(batch)
             kept = _keep(joined, sent.value if sent else None)
             before = batch.column(0).flatten().to_numpy()
