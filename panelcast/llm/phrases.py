@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.words import BLANK_SEPARATED, hash_words, in_slices, mix
 from panelcast.sources.storage import new_run_root, persist_and_reload
 
-#: Up to this many frequent phrases go to every task (8 bytes each); more are joined with the occurrences instead.
+#: Up to this many frequent phrases go to every task (10 bytes each); more are joined with the occurrences instead.
 SENT_PHRASES = 4_000_000
 #: Occurrences that a task counts at a time.
 COUNTED = 2_000_000
@@ -44,13 +44,13 @@ def _word_ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return mix(words ^ np.repeat(languages * ODD, np.diff(first[first_piece]))), first, first_piece, pieces
 
 
-def _count(found: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
-    """A task that counts the ids that ``found`` sees in its batches, a bounded number at a time."""
+def _count(found: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> Callable:
+    """A task that counts the ids that ``found`` sees in its batches, a bounded number at a time; with each goes the mark of its row."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in in_slices(batches):
             waiting.append(found(batch))
-            size += len(waiting[-1])
+            size += len(waiting[-1][0])
             if size >= COUNTED:
                 yield _totals(waiting)
                 waiting, size = [], 0
@@ -60,13 +60,31 @@ def _count(found: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
     return count
 
 
-def _totals(ids: list[np.ndarray]) -> pa.RecordBatch:
-    phrases, n = np.unique(np.concatenate(ids), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(n)], ["phrase", "n"])
+def _totals(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    ids, marks = map(np.concatenate, zip(*waiting, strict=True))
+    phrases, at, n = np.unique(ids, return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(n), pa.array(marks[at])], ["phrase", "n", "mark"])
 
 
 def _frequent(relation: DataFrame, found: Callable, least: int) -> DataFrame:
-    return relation.mapInArrow(_count(found), "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    """``phrase, n, mark`` of the frequent phrases; rows with that mark hold the phrase, and they alone describe it in the next step."""
+    counts = relation.mapInArrow(_count(found), "phrase long, n long, mark short").groupBy("phrase")
+    return counts.agg(F.sum("n").alias("n"), F.min("mark").alias("mark")).where(F.col("n") >= least)
+
+
+def _marks(batch: pa.RecordBatch, sizes: np.ndarray) -> np.ndarray:
+    return np.repeat(batch.column(batch.schema.get_field_index("mark")).to_numpy(), sizes)
+
+
+def _words_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    words, first, first_piece, _ = _word_ids(batch)
+    return words, _marks(batch, np.diff(first[first_piece]))
+
+
+def _pairs_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    joined, ends = _joined(batch)
+    held = joined != 0
+    return joined[held], _marks(batch, np.diff(ends, prepend=0))[held]
 
 
 def _rows(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -95,19 +113,26 @@ def _first_seen(ids: np.ndarray, seen: set) -> np.ndarray:
     return at[fresh]
 
 
-def _keep(ids: np.ndarray, frequent: np.ndarray | None) -> np.ndarray:
+def _keep(ids: np.ndarray, marks: np.ndarray, frequent: tuple[np.ndarray, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
+    """``ids`` with 0 in place of those that are not frequent, and those that their own rows describe."""
     if frequent is None:
-        return ids
-    at = np.minimum(np.searchsorted(frequent, ids), max(len(frequent) - 1, 0))
-    return np.where(frequent[at] == ids, ids, np.uint64(0)) if len(frequent) else np.zeros_like(ids)
+        return ids, ids
+    known, describers = frequent
+    if not len(known):
+        return np.zeros_like(ids), np.zeros_like(ids)
+    at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+    kept = np.where(known[at] == ids, ids, np.uint64(0))
+    return kept, np.where(describers[at] == marks, kept, np.uint64(0))
 
 
 def _sent(frequent: DataFrame, n: int):
-    """The frequent ids, sorted, on their way to all tasks; None where there are too many."""
+    """The frequent ids, sorted, and their marks on the way to all tasks; None where there are too many."""
     if n > SENT_PHRASES:
         return None
-    ids = np.sort(frequent.select("phrase").toArrow()["phrase"].to_numpy().view(np.uint64))
-    return frequent.sparkSession.sparkContext.broadcast(ids)
+    table = frequent.select("phrase", "mark").toArrow()
+    ids = table["phrase"].to_numpy().view(np.uint64)
+    order = np.argsort(ids)
+    return frequent.sparkSession.sparkContext.broadcast((ids[order], table["mark"].to_numpy()[order]))
 
 
 def _semi_join(relation: DataFrame, frequent: DataFrame, path: str) -> DataFrame:
@@ -122,25 +147,25 @@ def _semi_join(relation: DataFrame, frequent: DataFrame, path: str) -> DataFrame
 def _word_relation(texts: DataFrame, frequent: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """The relation of single words and the table ``phrase, lang, word`` of the frequent ones."""
     sent = _sent(frequent, frequent.count())
-    schema = "lang string, n_words long, phrases array<long>, fresh array<struct<phrase: long, word: string>>"
+    schema = "lang string, n_words long, mark short, phrases array<long>, fresh array<struct<phrase: long, word: string>>"
 
     def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set = set()
         for batch in in_slices(batches):
             words, first, first_piece, pieces = _word_ids(batch)
-            kept = _keep(words, sent.value if sent else None)
+            kept, described = _keep(words, _marks(batch, np.diff(first[first_piece])), sent.value if sent else None)
             piece_of = np.repeat(np.arange(len(pieces)), np.diff(first))
             ids = np.zeros(len(words) + len(pieces), np.uint64)
             ids[np.arange(len(words)) + piece_of] = kept
-            new = np.sort(_first_seen(kept, seen))
+            new = np.sort(_first_seen(described, seen))
             texts_of = {p: re.findall(rb"[^ \t]+", pieces[p].as_py().encode().lower()) for p in np.unique(piece_of[new]).tolist()}
             fresh = [[] for _ in range(batch.num_rows)]
             rows = np.searchsorted(first_piece, piece_of[new], "right") - 1
             for row, at, piece in zip(rows.tolist(), new.tolist(), piece_of[new].tolist(), strict=True):
                 fresh[row].append({"phrase": int(kept[at].view(np.int64)), "word": texts_of[piece][at - first[piece]].decode()})
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(first[first_piece])), _rows(ids, first[first_piece[1:]] + first_piece[1:]),
-                 pa.array(fresh, pa.list_(pa.struct([("phrase", pa.int64()), ("word", pa.string())])))], ["lang", "n_words", "phrases", "fresh"])
+                [batch.column(0), pa.array(np.diff(first[first_piece])), batch.column(2), _rows(ids, first[first_piece[1:]] + first_piece[1:]),
+                 pa.array(fresh, pa.list_(pa.struct([("phrase", pa.int64()), ("word", pa.string())])))], ["lang", "n_words", "mark", "phrases", "fresh"])
 
     relation = persist_and_reload(texts.sparkSession, texts.mapInArrow(relate, schema), path)
     names = relation.select("lang", F.explode("fresh").alias("f")).select("f.phrase", "lang", "f.word").distinct()
@@ -156,17 +181,17 @@ def _next_relation(relation: DataFrame, frequent: DataFrame, path: str) -> tuple
         seen: set = set()
         for batch in in_slices(batches):
             joined, ends = _joined(batch)
-            kept = _keep(joined, sent.value if sent else None)
+            kept, described = _keep(joined, _marks(batch, np.diff(ends, prepend=0)), sent.value if sent else None)
             before = batch.column(0).flatten().to_numpy()
-            at = np.sort(_first_seen(kept, seen))
+            at = np.sort(_first_seen(described, seen))
             row = np.searchsorted(ends, at, "right")
             parts = pa.StructArray.from_arrays([pa.array(kept[at].view(np.int64)), pa.array(before[at]), pa.array(before[at + 1])], fields=list(part))
             offsets = pa.array(np.searchsorted(row, np.arange(len(ends) + 1)), pa.int32())
-            out = pa.RecordBatch.from_arrays([_rows(kept, ends), pa.ListArray.from_arrays(offsets, parts)], ["phrases", "fresh"])
+            out = pa.RecordBatch.from_arrays([_rows(kept, ends), batch.column(1), pa.ListArray.from_arrays(offsets, parts)], ["phrases", "mark", "fresh"])
             yield out.filter(pa.array(np.add.reduceat(np.append(kept != 0, False), np.concatenate([[0], ends[:-1]])) > 0) if len(ends) else pa.array([], pa.bool_()))
 
-    schema = "phrases array<long>, fresh array<struct<phrase: long, head: long, tail: long>>"
-    longer = persist_and_reload(relation.sparkSession, relation.select("phrases").mapInArrow(relate, schema), path)
+    schema = "phrases array<long>, mark short, fresh array<struct<phrase: long, head: long, tail: long>>"
+    longer = persist_and_reload(relation.sparkSession, relation.select("phrases", "mark").mapInArrow(relate, schema), path)
     parts = longer.select(F.explode("fresh").alias("f")).select("f.*").distinct()
     return longer.drop("fresh") if sent else _semi_join(longer.drop("fresh"), frequent, f"{path}_all"), parts
 
@@ -184,18 +209,19 @@ def find_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_col:
     """
     root = new_run_root(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).cast("string").alias("text"))
+    texts = texts.withColumn("mark", F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("short"))
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         return persist_and_reload(docs.sparkSession, frame, f"{root}/{name}")
 
-    counts = stored(_frequent(texts, lambda batch: _word_ids(batch)[0], least), "frequent_1")
+    counts = stored(_frequent(texts, _words_of, least), "frequent_1")
     relation, names = _word_relation(texts, counts, f"{root}/relation_1")
     sizes = relation.groupBy("lang").agg(F.sum("n_words").alias("total"))
     none = F.array().cast("array<long>")
-    known = stored(counts.join(names, "phrase").select("phrase", "n", "lang", "word", F.col("word").alias("last"), none.alias("lefts"), none.alias("rights")), "phrases_1")
+    known = stored(counts.drop("mark").join(names, "phrase").select("phrase", "n", "lang", "word", F.col("word").alias("last"), none.alias("lefts"), none.alias("rights")), "phrases_1")
     every = None
     for length in range(2, longest + 1):
-        counts = stored(_frequent(relation, lambda batch: (ids := _joined(batch)[0])[ids != 0], least), f"frequent_{length}")
+        counts = stored(_frequent(relation, _pairs_of, least), f"frequent_{length}")
         relation, parts = _next_relation(relation, counts, f"{root}/relation_{length}")
         head = known.select(F.col("phrase").alias("head"), "lang", "word", F.array_append("lefts", F.col("n")).alias("lefts"))
         tail = known.select(F.col("phrase").alias("tail"), "last", F.array_prepend("rights", F.col("n")).alias("rights"))
@@ -216,5 +242,8 @@ def find_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_col:
 def strongest_phrases(docs: DataFrame, k: int = 2000, **options) -> DataFrame:
     """The first ``k`` phrases of each language with their ``rank``: by score, then by occurrences, then in the order of their UTF-8 bytes."""
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = find_phrases(docs, **options).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    # A language's phrases are thinned in slices before one task ranks those that remain.
+    slices = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(F.desc("score"), F.desc("a"), "phrase")
+    thinned = find_phrases(docs, **options).withColumn("rank", F.row_number().over(slices)).where(F.col("rank") <= k)
+    ranked = thinned.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
