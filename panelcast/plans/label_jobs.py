@@ -15,7 +15,9 @@ from panelcast.operators.dataset import join_labels
 from panelcast.plans import inputs
 from panelcast.sources import storage
 from panelcast.sources.merges import upsert_columns as patch_columns
+from panelcast.sources.merges import upsert_replace
 from panelcast.sources.prices import PRICES_SQL
+from panelcast.sources.stored_table import StoredTable
 
 KEYS = ["ticker", "date"]
 BARRIER_COLUMNS = ["triple_barrier_label", "triple_barrier_outcome", "barrier_return", "days_to_exit"]
@@ -30,10 +32,15 @@ def barriers(spark: SparkSession, data_dir: str) -> DataFrame:
     return lb.barrier_labels(inputs.prices(spark, data_dir), DEFAULTS.labels, DEFAULTS.market.benchmark)
 
 
-def make_forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each non-benchmark day's 63- and 84-row forward return beats the benchmark's; stored."""
-    path = storage.new_run_root(spark, "labels") + "/labels"
-    return storage.persist_and_reload(spark, forward_labels(spark, data_dir), path)
+def make_forward_labels(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Whether each non-benchmark day's 63- and 84-row forward return beats the benchmark's; stored.
+
+    With the name of a ``table`` the labels replace its rows of the same ticker and date, and the others stay.
+    """
+    root = storage.run_root(spark, "labels", table) if table else storage.new_run_root(spark, "labels")
+    labels = forward_labels(spark, data_dir)
+    stored = StoredTable(spark, root).merge(labels.withColumn("year", F.year("date")), lambda old, new: upsert_replace(old, new, KEYS))
+    return labels if stored is None else stored.drop("year")
 
 
 def make_barrier_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ back, which also cuts the plan's lineage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,25 +22,24 @@ from panelcast.operators.macro_features import macro_flags
 from panelcast.plans import inputs
 from panelcast.sources import storage
 from panelcast.sources.merges import upsert_replace as replace_rows
-from panelcast.sources.prices import PRICES_SQL, PRICE_COLUMNS, latest_bars, parse_bars, quarantined_bars, series_scan as scan
+from panelcast.sources.prices import PRICES_SQL, PRICE_COLUMNS, latest_bars, merge_latest, parse_bars, quarantined_bars, series_scan as scan
+from panelcast.sources.stored_table import StoredTable
 
 KEYS = ["ticker", "date"]
 
 
-def ingest_prices(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """Landed bars -> the stored price table (partitioned by year), latest delivery per (ticker, date).
+def ingest_prices(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Landed bars merged into the stored price table (divided by year), latest delivery per (ticker, date).
 
-    Rows whose ``bar_ts`` has no date go to a quarantine table beside it.  With
-    a ``run_id`` a restarted run finds its committed tables and does not
-    redo them.  The stored table keeps ``fetched_at`` so later deliveries can
-    be merged in with the same rule.
+    ``table`` names a table that later deliveries are merged into too, each data folder once; without a name a new one is made.
+    Rows whose ``bar_ts`` has no date go to a quarantine table beside it.
     """
-    root = storage.run_root(spark, "prices", run_id) if run_id else storage.new_run_root(spark, "prices")
+    root = storage.run_root(spark, "prices", table) if table else storage.new_run_root(spark, "prices")
     raw = inputs.landed(spark, data_dir, "raw_bars")
-    storage.stage(spark, quarantined_bars(raw), root + "/quarantine")
-    table = latest_bars(parse_bars(raw)).withColumn("year", F.year("date"))
-    stored = storage.stage(spark, table, root + "/prices", partition_by=["year"])
-    return stored.select(*PRICE_COLUMNS)
+    storage.write_table(quarantined_bars(raw), f"{root}/quarantine/{uuid.uuid4().hex}")
+    bars = latest_bars(parse_bars(raw)).withColumn("year", F.year("date"))
+    stored = StoredTable(spark, root).merge(bars, merge_latest, data_dir)
+    return bars.select(*PRICE_COLUMNS) if stored is None else stored.select(*PRICE_COLUMNS)
 
 
 def series_scan(spark: SparkSession, data_dir: str, tickers: list[str] | None = None, start: str = "2015-01-01") -> DataFrame:

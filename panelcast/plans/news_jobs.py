@@ -28,6 +28,7 @@ from panelcast.plans import inputs
 from panelcast.sources import articles as ar
 from panelcast.sources import storage
 from panelcast.sources.merges import upsert_replace
+from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.universe import UNIVERSE_MERGE_SQL
 from panelcast.sources.universe import universe_merge as merge_universe
 
@@ -88,17 +89,37 @@ def score_headlines(spark: SparkSession, data_dir: str, make_scorer: Callable, b
     return scored.select("article_id", "ticker", "date", "pos", "neg", "neu")
 
 
-def store_daily_sentiment(spark: SparkSession, scored: DataFrame, table_path: str | None = None) -> DataFrame:
-    """The daily sentiment table from scored articles, upserted by (ticker, date) into ``table_path``.
+def store_daily_sentiment(spark: SparkSession, scored: DataFrame, table: str | None = None) -> DataFrame:
+    """The daily sentiment table from scored articles; stored.
 
-    Incoming rows replace stored rows of the same key; the merged table is
-    written to a new folder (Spark cannot overwrite the files it reads).
+    With the name of a ``table`` the days replace its rows of the same ticker and date, and the others stay.
     """
-    table = st.sentiment_table(st.daily_sentiment(scored), DEFAULTS.media)
-    root = storage.new_run_root(spark, "sentiment")
-    if table_path is not None and storage.table_exists(spark, table_path):
-        table = upsert_replace(storage.read_table(spark, table_path), table, KEYS)
-    return storage.persist_and_reload(spark, table, root + "/sentiment")
+    days = st.sentiment_table(st.daily_sentiment(scored), DEFAULTS.media)
+    root = storage.run_root(spark, "sentiment", table) if table else storage.new_run_root(spark, "sentiment")
+    stored = StoredTable(spark, root).merge(days.withColumn("year", F.year("date")), lambda old, new: upsert_replace(old, new, KEYS))
+    return days if stored is None else stored.drop("year")
+
+
+def score_new_articles(spark: SparkSession, articles: DataFrame, make_scorer, table: str) -> DataFrame:
+    """Scores for every article with a title: ``article_id, ticker, date, pos, neg, neu, score_origin``.
+
+    Title scores are kept in the stored ``table``; only titles that it lacks go to the model, each once.  ``score_origin`` is ``default``
+    for blank titles, ``stored`` where the table had the title before this run, else ``new``.
+    """
+    store = StoredTable(spark, storage.run_root(spark, "title_scores", table), part="slice")
+    articles = ar.scorable_articles(articles).select("article_id", "ticker", "date", "title")
+    blank = ~F.col("title").rlike(r"(?U)\S")
+    before = store.read()
+    titles = articles.where(~blank).select("title").distinct()
+    fresh = titles if before is None else titles.join(before, "title", "left_anti")
+    scored = st.score_headlines(fresh, make_scorer).withColumn("slice", F.pmod(F.xxhash64("title"), F.lit(64)).cast("int"))
+    after = store.merge(scored, lambda old, new: upsert_replace(old, new, ["title"]))
+    known = (scored if after is None else after).select("title", "pos", "neg", "neu")
+    earlier = known.select("title").limit(0) if before is None else before.select("title")
+    out = articles.join(known, "title", "left").join(earlier.withColumn("earlier", F.lit(True)), "title", "left")
+    values = [F.when(blank, F.lit(v)).otherwise(F.col(c)).alias(c) for c, v in zip(("pos", "neg", "neu"), st.NEUTRAL_SCORES, strict=True)]
+    origin = F.when(blank, "default").when(F.col("earlier"), "stored").otherwise("new")
+    return out.select("article_id", "ticker", "date", *values, origin.alias("score_origin"))
 
 
 def store_media_features(spark: SparkSession, sentiment: DataFrame) -> DataFrame:

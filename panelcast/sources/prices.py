@@ -104,7 +104,7 @@ def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     cols = ["ticker", "date", "open", "high", "low", "close", "adj_close", "volume", "fetched_at"]
     both = stored.select(*cols).unionByName(incoming.select(*cols))
     out = latest_per_key(both, ["ticker", "date"], "fetched_at", ["open", "high", "low", "close", "adj_close", "volume"])
-    return out.select(*cols)
+    return out.select(*cols, *[F.year("date").alias(c) for c in stored.columns if c == "year"])
 
 
 def series_scan(prices: DataFrame, tickers: DataFrame | list[str] | None, start: str | None) -> DataFrame:

@@ -1,30 +1,26 @@
 """Structured Streaming ingest of bar deliveries and news hits.
 
 Both streams read landed Parquet files as they arrive and hand each
-micro-batch to ``foreachBatch``.  A batch is written to its own folder
-``batch_id=<n>`` of a delivery log, in overwrite mode: when a stopped query
-restarts from its checkpoint and replays a batch, the replay replaces that
-folder, so no row is lost or doubled.
-
-The stored table is resolved from the log with one aggregate per key that
-Spark combines map-side (latest ``fetched_at`` per ``(ticker, date)`` for
-prices; earliest landing per ``(ticker, url)`` for de-duplicated articles).
-Late deliveries, weeks after their bar, land in a later batch and still win
-by ``fetched_at``; nothing is dropped for lateness, so no watermark is set.
-Each batch writes only its own rows; ``compact`` folds the log into one
-resolved snapshot when the log grows long.
+micro-batch to ``foreachBatch``.  A batch of bars is merged into the stored
+price table, which rewrites the years it touches and records the batch; when a
+stopped query restarts from its checkpoint and replays a batch, the replay
+changes nothing.  Late deliveries, weeks after their bar, still win by
+``fetched_at``; nothing is dropped for lateness, so no watermark is set.
+
+A batch of articles is written to its own folder of a log, in overwrite mode,
+so a replay replaces that folder and no row is lost or doubled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType, TimestampType
 
-from panelcast.functions import latest_per_key
 from panelcast.sources import articles as ar
-from panelcast.sources.prices import PRICE_COLUMNS, latest_bars, parse_bars, quarantined_bars
+from panelcast.sources.prices import PRICE_COLUMNS, latest_bars, merge_latest, parse_bars, quarantined_bars
 from panelcast.sources.schemas import PRICES, RAW_ARTICLES, RAW_BARS
+from panelcast.sources.stored_table import StoredTable
 
 DELIVERY_COLUMNS = [*PRICE_COLUMNS, "fetched_at"]
 
@@ -35,16 +31,15 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 def start_price_stream(spark: SparkSession, source: str, log_root: str, checkpoint: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Stream landed bars into the delivery log under ``log_root``; bad ``bar_ts`` rows go to its quarantine."""
+    """Stream landed bars into the price table under ``log_root``; bad ``bar_ts`` rows go to a quarantine beside it."""
     reader = spark.readStream.schema(RAW_BARS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # Resolving inside the batch first keeps the log to one row per key and batch.
-        latest_bars(parse_bars(batch)).select(*DELIVERY_COLUMNS).write.mode("overwrite").parquet(
-            _batch_path(log_root + "/log", batch_id))
+        bars = latest_bars(parse_bars(batch)).select(*DELIVERY_COLUMNS, F.year("date").alias("year"))
+        _stored_prices(batch.sparkSession, log_root).merge(bars, merge_latest, f"batch {batch_id}")
         quarantined_bars(batch).write.mode("overwrite").parquet(_batch_path(log_root + "/quarantine", batch_id))
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
@@ -52,24 +47,14 @@ def start_price_stream(spark: SparkSession, source: str, log_root: str, checkpoi
     return writer.start()
 
 
-DELIVERY_SCHEMA = StructType([*PRICES.fields, StructField("fetched_at", TimestampType())])
-
-
-def _resolved(spark: SparkSession, log_root: str) -> DataFrame:
-    log = spark.read.schema(DELIVERY_SCHEMA).parquet(log_root + "/log")
-    values = [c for c in PRICE_COLUMNS if c not in ("ticker", "date")]
-    return latest_per_key(log, ["ticker", "date"], "fetched_at", values).select(*DELIVERY_COLUMNS)
-
-
-def price_table(spark: SparkSession, log_root: str) -> DataFrame:
-    """The price table resolved from the delivery log: per key the delivery with the latest ``fetched_at``."""
-    return _resolved(spark, log_root).select(*PRICE_COLUMNS)
+def _stored_prices(spark: SparkSession, root: str) -> StoredTable:
+    return StoredTable(spark, root + "/prices")
 
 
-def compact(spark: SparkSession, log_root: str, snapshot: str) -> DataFrame:
-    """Write the resolved price table (with ``fetched_at``) as one snapshot and return it read back."""
-    _resolved(spark, log_root).write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot)
+def price_table(spark: SparkSession, root: str) -> DataFrame:
+    """The price table as the batches so far left it: per key the delivery with the latest ``fetched_at``."""
+    stored = _stored_prices(spark, root).read()
+    return spark.createDataFrame([], PRICES) if stored is None else stored.select(*PRICE_COLUMNS)
 
 
 ARTICLE_LOG_COLUMNS = [*ar.ARTICLE_COLUMNS, "fetched_at"]
