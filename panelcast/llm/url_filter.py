@@ -8,6 +8,7 @@ fitted from a small labelled URL table.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml import PipelineModel
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from panelcast.llm.labelled_urls import ALLOWED, BLOCKED
 
 GRAM_SIZES = (2, 3, 4)
+#: What ``choose_threshold`` gives for the packaged table of labelled URLs.
+THRESHOLD = 0.5
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,26 @@ def train_url_model(labelled: DataFrame, features: int = 1 << 16, reg: float = 0
     return PipelineModel([hashing, model.fit(rows)])
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], model: PipelineModel, url_col: str = "url", threshold: float = 0.6) -> DataFrame:
+def _block_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``host, path`` and the model's ``block_score``; 0 where there is neither host nor path."""
+    score = F.when((F.col("host") == "") & (F.col("path") == ""), 0.0).otherwise(vector_to_array("probability")[1])
+    return model.transform(_grams(rows)).withColumn("block_score", score)
+
+
+def choose_threshold(labelled: DataFrame, folds: int = 5) -> float:
+    """The score from which blocking is right most often on labelled URLs that the scoring model has not seen.
+
+    Each URL is scored by a model fitted without its fold.  Of equally good thresholds the one nearest to one half is taken.
+    """
+    rows = labelled.select("url", "label", F.pmod(F.xxhash64("url"), F.lit(folds)).alias("fold"))
+    scored = [_block_score(train_url_model(rows.where(F.col("fold") != k)), split_url(rows.where(F.col("fold") == k))) for k in range(folds)]
+    cuts = sorted(range(5, 100, 5), key=lambda cut: abs(cut - 50))
+    right = [F.count_if((F.col("block_score") >= cut / 100) == (F.col("label") == 1)) for cut in cuts]
+    counts = reduce(DataFrame.unionByName, [s.select("block_score", "label") for s in scored]).agg(*right).first()
+    return cuts[counts.index(max(counts))] / 100
+
+
+def judge_urls(pages: DataFrame, rules: list[UrlRule], model: PipelineModel, url_col: str = "url", threshold: float = THRESHOLD) -> DataFrame:
     """``pages`` with ``host, path, rule, verdict`` and ``block_score`` of each row's URL.
 
     The verdict is that of the longest fitting rule, and else the model's: ``block`` at a score of ``threshold`` or more.
@@ -92,10 +114,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], model: PipelineModel, url
     Columns of ``pages`` with those names are replaced.
     """
     judged = ["host", "path", "rule", "verdict", "block_score"]
-    rows = _grams(split_url(pages.withColumnRenamed(url_col, "__url").drop(*judged), "__url"))
-    scored = model.transform(rows.withColumn("__ruling", _ruling(rules)))
-    score = F.when((F.col("host") == "") & (F.col("path") == ""), 0.0).otherwise(vector_to_array("probability")[1])
-    scored = scored.withColumns({"rule": F.col("__ruling.rule"), "block_score": score})
+    rows = split_url(pages.withColumnRenamed(url_col, "__url").drop(*judged), "__url")
+    scored = _block_score(model, rows.withColumn("__ruling", _ruling(rules))).withColumn("rule", F.col("__ruling.rule"))
     by_model = F.when(F.col("block_score") >= threshold, "block").otherwise("allow")
     scored = scored.withColumn("verdict", F.coalesce("__ruling.verdict", by_model)).withColumnRenamed("__url", url_col)
     return scored.select(*[c for c in pages.columns if c not in judged], *judged)

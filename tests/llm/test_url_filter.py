@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm.url_filter import UrlRule, judge_urls, labelled_urls, train_url_model
+from panelcast.llm.url_filter import THRESHOLD, UrlRule, choose_threshold, judge_urls, labelled_urls, train_url_model
 
 RULES = [UrlRule("block", "net", "/"), UrlRule("allow", "example.net", "/en/"), UrlRule("block", "example.com", "/de/")]
 
@@ -17,7 +17,7 @@ def test_parts_and_longest_rule(spark, model):
     cases = {
         "HTTP://WWW.Example.NET/en/x?y=/de/#z": ("www.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
-        "http://river.net": ("river.net", "", None, "allow"),
+        "http://shop.net": ("shop.net", "", None, "allow"),
         "https://a.example.com/de/1": ("a.example.com", "/de/1", "example.com/de/", "block"),
         "https://myexample.com/de/1": ("myexample.com", "/de/1", None, "allow"),
         "x://h?u=http://other.net/": ("h", "", None, "allow"),
@@ -38,3 +38,7 @@ def test_urls_left_out_of_training(spark):
         judged = judge_urls(labelled.where(F.col("fold") == fold), [], model)
         right += judged.where((F.col("verdict") == "block") == (F.col("label") == 1)).count()
     assert right / labelled.count() >= 0.8
+
+
+def test_threshold_is_chosen_on_labelled_urls(spark):
+    assert choose_threshold(labelled_urls(spark)) == THRESHOLD
