@@ -12,7 +12,9 @@ with the bucket's smallest member and with its hub, the member that meets the
 most others over all its buckets; among many edits of one text that is the text
 they come from.  Only buckets whose members are then still in different
 components are compared across those components, after a longer signature has
-sorted out most pairs.
+sorted out most pairs.  In small buckets every such pair is looked at.  Members
+of large ones, such as texts that share a licence header, are compared only where
+they share one of their rarest shingles, which every pair at the threshold does.
 
 A pair at the threshold misses every bucket with probability 1e-5 at most, and the
 bit estimate discards it with probability below 1e-6.
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.words import BLANK_SEPARATED, hash_words, mix
+from panelcast.llm.words import BLANK_SEPARATED, hash_words, in_slices, mix
 from panelcast.sources.storage import new_run_root, persist_and_reload
 
 SHINGLE_WORDS = 5
@@ -39,6 +41,8 @@ MINIMA = 128
 MISS_RATE = 1e-5
 #: Minima of the longer signature that only documents in mixed buckets get.
 FINE_MINIMA = 1024
+#: Members of a mixed bucket up to which all its pairs are looked at.
+SMALL_BUCKET = 64
 
 _rng = np.random.default_rng(20240531)
 _MULTIPLIERS = _rng.integers(0, 2**63, FINE_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -109,6 +113,41 @@ def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.list_(pa.int64()))], names=["id", "fine"])
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, 256):
+        sets = list(shingle_sets(batch.column(1)))
+        rows = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(np.concatenate(sets).view(np.int64))], names=["id", "shingle"])
+
+
+def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, percent: int, root: str) -> DataFrame:
+    """Pairs ``a, b`` of ``members`` (``id, component, n``) in different components that share one of their rarest shingles.
+
+    ``n`` is the size of a member's set.  Sort the sets by rarity.  Two sets of n <= m shingles at the threshold p have at least
+    p(n + m) / (1 + p) in common, so the first n - 2pn / (1 + p) + 1 shingles of the smaller and the first m - pm + 1 of the
+    larger one meet.  What all texts of a family share comes last in that order, and its pairs below the threshold don't meet.
+    """
+    spark = members.sparkSession
+    schema = T.StructType([texts.schema["id"], T.StructField("shingle", T.LongType())])
+    listed = texts.join(members.select("id"), "id", "left_semi").mapInArrow(_list_shingles, schema)
+    listed = persist_and_reload(spark, listed, f"{root}/shingles")
+    shared = listed.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = persist_and_reload(spark, shared, f"{root}/shared_shingles")
+    # Shingles that no other text has come first in the order; only their number matters.
+    ordered = listed.join(shared, "shingle").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+    ordered = ordered.join(members, "id")
+    probing = F.floor(F.col("n") * (100 - percent) / 100) + 1 - F.col("n") + F.size("common")
+    indexed = F.floor(F.col("n") * (100 - percent) / (100 + percent)) + 1 - F.col("n") + F.size("common")
+    ordered = ordered.where(probing > 0).select("id", "component", "n", indexed.alias("indexed"), F.posexplode(F.slice("common", 1, probing.cast("int"))).alias("place", "s"))
+    rare = persist_and_reload(spark, ordered.select("id", "component", "n", "s.shingle", (F.col("place") < F.col("indexed")).alias("indexed")), f"{root}/rare_shingles")
+    meeting = rare.groupBy("shingle").agg(F.min("component").alias("c"), F.max("component").alias("d"), F.max("indexed").alias("i")).where("c < d and i")
+    rare = persist_and_reload(spark, rare.join(meeting.select("shingle"), "shingle"), f"{root}/meeting_shingles")
+    one, other = rare.where("indexed").alias("one"), rare.alias("other")
+    fits = (F.col("one.n") <= F.col("other.n")) & (100 * F.col("one.n") >= percent * F.col("other.n"))
+    pairs = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.component") != F.col("other.component")) & fits)
+    return pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
+
+
 def _likely(a: Column, b: Column, minima: int, threshold: float) -> Column:
     """Whether two packed signatures leave room for a similarity of ``threshold``.
 
@@ -155,7 +194,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = persist_and_reload(spark, docs.mapInArrow(lambda batches: _sign(batches, band_size), schema), f"{root}/signed")
 
     with_words = signed.where("set_key is not null and id is not null")
-    sets = with_words.groupBy("set_key").agg(F.min(F.struct("id", "packed", "bands")).alias("s")).select("set_key", "s.*")
+    sets = with_words.groupBy("set_key").agg(F.min(F.struct("id", "packed", "bands", "n_shingles")).alias("s")).select("set_key", "s.*")
     sets = persist_and_reload(spark, sets, f"{root}/sets")
     rows = sets.select("id", F.explode("bands").alias("bucket"))
     buckets = rows.groupBy("bucket").agg(F.min("id").alias("low"), F.count("*").alias("size")).where("size > 1")
@@ -180,17 +219,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     placed = members.join(found.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    rest = persist_and_reload(spark, placed.join(mixed.select("bucket"), "bucket"), f"{root}/mixed")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d"), F.count("*").alias("size")).where("c < d")
+    mixed = persist_and_reload(spark, mixed.select("bucket", (F.col("size") > SMALL_BUCKET).alias("large")), f"{root}/mixed_buckets")
+    rest = persist_and_reload(spark, placed.join(mixed, "bucket"), f"{root}/mixed")
     fine = texts.join(rest.select("id").distinct(), "id", "left_semi").mapInArrow(_sign_finely, T.StructType([texts.schema["id"], T.StructField("fine", T.ArrayType(T.LongType()))]))
-    rest = persist_and_reload(spark, rest.join(sets.select("id", "packed", "bands"), "id").join(fine, "id"), f"{root}/rest")
-    one, other = rest.alias("one"), rest.alias("other")
+    signatures = persist_and_reload(spark, sets.select("id", "packed", "bands").join(fine, "id"), f"{root}/signatures")
+
+    def likely(one: str, other: str) -> Column:
+        both = [_likely(F.col(f"{one}.{c}"), F.col(f"{other}.{c}"), n, percent / 100) for c, n in (("packed", MINIMA), ("fine", FINE_MINIMA))]
+        return both[0] & both[1]
+
+    small = persist_and_reload(spark, rest.where("not large").join(signatures, "id"), f"{root}/rest")
+    one, other = small.alias("one"), small.alias("other")
     apart = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") < F.col("other.component"))
-    likely = [_likely(F.col(f"one.{c}"), F.col(f"other.{c}"), n, percent / 100) for c, n in (("packed", MINIMA), ("fine", FINE_MINIMA))]
     # A pair may share many buckets; only the smallest of them reports it.
     first = F.array_min(F.array_intersect("one.bands", "other.bands")) == F.col("one.bucket")
-    across = one.join(other, apart & likely[0] & likely[1] & first)
-    across = across.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
+    across = one.join(other, apart & likely("one", "other") & first)
+    across = across.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
+    crowd = rest.where("large").select("id", "component").distinct().join(sets.select("id", F.col("n_shingles").alias("n")), "id")
+    met = _sharing_rare_shingles(crowd, texts, percent, root).join(signatures.select(F.col("id").alias("a"), F.struct("packed", "fine").alias("one")), "a")
+    met = met.join(signatures.select(F.col("id").alias("b"), F.struct("packed", "fine").alias("other")), "b").where(likely("one", "other"))
+    across = across.unionByName(met.select("a", "b")).distinct()
     more = confirmed(across, "more_links")
     if not more.isEmpty():
         found = connected_components(found.toDF("a", "b").unionByName(more), f"{root}/all_components")

@@ -62,6 +62,21 @@ def test_matches_all_pairs(make_docs):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def family(rng, members, twins):
+    """Texts that share most of their words but not enough to be linked, and some that are near one other member only."""
+    header = sentence(rng, 154)
+    texts = [header + " " + " ".join(f"own{i}x{k}" for k in range(46)) for i in range(members)]
+    return texts + [text.rsplit(" ", 20)[0] + " " + " ".join(f"twin{i}x{k}" for k in range(20)) for i, text in enumerate(texts[:twins])]
+
+
+def test_family_with_a_shared_header(make_docs):
+    texts = family(random.Random(3), 250, 30)
+    got = near_duplicates(make_docs(texts)).collect()
+    expected = components(list(enumerate(texts)))
+    assert len({c for _, c in expected.values()}) == 250
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
+
+
 def test_pairs_at_a_low_threshold_are_found(make_docs):
     texts = []
     for pair in range(60):
