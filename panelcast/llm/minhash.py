@@ -117,33 +117,36 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in in_slices(batches, 256):
         sets = list(shingle_sets(batch.column(1)))
         rows = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(np.concatenate(sets).view(np.int64))], names=["id", "shingle"])
+        ids, components = (batch.column(c).take(pa.array(rows)) for c in (0, 2))
+        yield pa.RecordBatch.from_arrays([ids, components, pa.array(np.concatenate(sets).view(np.int64))], names=["id", "component", "shingle"])
 
 
 def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, percent: int, root: str) -> DataFrame:
-    """Pairs ``a, b`` of ``members`` (``id, component, n``) in different components that share one of their rarest shingles.
+    """Pairs ``a, b`` of ``members`` (``id, component, n, packed``) in different components that share one of their rarest shingles.
 
-    ``n`` is the size of a member's set.  Sort the sets by rarity.  Two sets of n <= m shingles at the threshold p have at least
-    p(n + m) / (1 + p) in common, so the first n - 2pn / (1 + p) + 1 shingles of the smaller and the first m - pm + 1 of the
-    larger one meet.  What all texts of a family share comes last in that order, and its pairs below the threshold don't meet.
+    ``n`` is the size of a member's set.  Sort each set by rarity, after the shingles that only one component has.  Two sets of
+    n <= m shingles at the threshold p have at least p(n + m) / (1 + p) in common, so the first n - 2pn / (1 + p) + 1 shingles of
+    the smaller and the first m - pm + 1 of the larger one meet, and from the first that they share on both are long enough for
+    the rest.  What all texts of a family share comes last in that order, and its pairs below the threshold don't meet.
     """
     spark = members.sparkSession
-    schema = T.StructType([texts.schema["id"], T.StructField("shingle", T.LongType())])
-    listed = texts.join(members.select("id"), "id", "left_semi").mapInArrow(_list_shingles, schema)
+    id_type = texts.schema["id"].dataType
+    schema = T.StructType([T.StructField("id", id_type), T.StructField("component", id_type), T.StructField("shingle", T.LongType())])
+    listed = texts.join(members.select("id", "component"), "id").select("id", "text", "component").mapInArrow(_list_shingles, schema)
     listed = persist_and_reload(spark, listed, f"{root}/shingles")
-    shared = listed.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = persist_and_reload(spark, shared, f"{root}/shared_shingles")
-    # Shingles that no other text has come first in the order; only their number matters.
-    ordered = listed.join(shared, "shingle").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
-    ordered = ordered.join(members, "id")
-    probing = F.floor(F.col("n") * (100 - percent) / 100) + 1 - F.col("n") + F.size("common")
-    indexed = F.floor(F.col("n") * (100 - percent) / (100 + percent)) + 1 - F.col("n") + F.size("common")
-    ordered = ordered.where(probing > 0).select("id", "component", "n", indexed.alias("indexed"), F.posexplode(F.slice("common", 1, probing.cast("int"))).alias("place", "s"))
-    rare = persist_and_reload(spark, ordered.select("id", "component", "n", "s.shingle", (F.col("place") < F.col("indexed")).alias("indexed")), f"{root}/rare_shingles")
-    meeting = rare.groupBy("shingle").agg(F.min("component").alias("c"), F.max("component").alias("d"), F.max("indexed").alias("i")).where("c < d and i")
-    rare = persist_and_reload(spark, rare.join(meeting.select("shingle"), "shingle"), f"{root}/meeting_shingles")
-    one, other = rare.where("indexed").alias("one"), rare.alias("other")
-    fits = (F.col("one.n") <= F.col("other.n")) & (100 * F.col("one.n") >= percent * F.col("other.n"))
+    shared = listed.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
+    shared = persist_and_reload(spark, shared.select("shingle", "texts"), f"{root}/shared_shingles")
+    # Of the shingles that only one component has, no pair across components needs more than their number.
+    common = listed.join(shared, "shingle").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+    sets = common.join(members, "id").withColumn("alone", F.col("n") - F.size("common"))
+    probing = F.floor(F.col("n") * (100 - percent) / 100) + 1 - F.col("alone")
+    rare = sets.where(probing > 0).select("id", "component", "n", "packed", "alone", F.posexplode(F.slice("common", 1, probing.cast("int"))).alias("place", "s"))
+    rare = rare.select("id", "component", "n", "packed", "s.shingle", (F.col("alone") + F.col("place")).alias("place"))
+    rare = persist_and_reload(spark, rare, f"{root}/rare_shingles")
+    one, other = rare.where(F.col("place") <= F.floor(F.col("n") * (100 - percent) / (100 + percent))).alias("one"), rare.alias("other")
+    n, m = F.col("one.n"), F.col("other.n")
+    enough = (100 + percent) * F.least(n - F.col("one.place"), m - F.col("other.place")) >= percent * (n + m)
+    fits = (n <= m) & (100 * n >= percent * m) & enough & _likely(F.col("one.packed"), F.col("other.packed"), MINIMA, percent / 100)
     pairs = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.component") != F.col("other.component")) & fits)
     return pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
 
@@ -236,7 +239,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = F.array_min(F.array_intersect("one.bands", "other.bands")) == F.col("one.bucket")
     across = one.join(other, apart & likely("one", "other") & first)
     across = across.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
-    crowd = rest.where("large").select("id", "component").distinct().join(sets.select("id", F.col("n_shingles").alias("n")), "id")
+    crowd = rest.where("large").select("id", "component").distinct().join(sets.select("id", F.col("n_shingles").alias("n"), "packed"), "id")
     met = _sharing_rare_shingles(crowd, texts, percent, root).join(signatures.select(F.col("id").alias("a"), F.struct("packed", "fine").alias("one")), "a")
     met = met.join(signatures.select(F.col("id").alias("b"), F.struct("packed", "fine").alias("other")), "b").where(likely("one", "other"))
     across = across.unionByName(met.select("a", "b")).distinct()
