@@ -22,7 +22,7 @@ from panelcast.operators.macro_features import macro_flags
 from panelcast.plans import inputs
 from panelcast.sources import storage
 from panelcast.sources.merges import upsert_replace as replace_rows
-from panelcast.sources.prices import PRICES_SQL, PRICE_COLUMNS, latest_bars, merge_latest, parse_bars, quarantined_bars, series_scan as scan
+from panelcast.sources.prices import PRICES_SQL, PRICE_COLUMNS, PRICE_VERSIONS_SQL, latest_bars, merge_latest, parse_bars, price_versions as versions_of, quarantined_bars, series_scan as scan
 from panelcast.sources.stored_table import StoredTable
 
 KEYS = ["ticker", "date"]
@@ -42,6 +42,11 @@ def ingest_prices(spark: SparkSession, data_dir: str, table: str | None = None)
     return bars.select(*PRICE_COLUMNS) if stored is None else stored.select(*PRICE_COLUMNS)
 
 
+def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each daily price and when it was valid, so that a past run can be repeated on the data it saw."""
+    return versions_of(inputs.landed(spark, data_dir, "raw_bars"))
+
+
 def series_scan(spark: SparkSession, data_dir: str, tickers: list[str] | None = None, start: str = "2015-01-01") -> DataFrame:
     """Price rows of the chosen tickers (default: the whole universe) from ``start``, in ticker and date order."""
     chosen = tickers if tickers is not None else inputs.landed(spark, data_dir, "universe").select("ticker")

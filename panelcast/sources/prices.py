@@ -10,7 +10,9 @@ When a bar is delivered several times the delivery with the latest
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import latest_per_key, leading_date, nan_to_null
@@ -50,6 +52,33 @@ FROM ranked WHERE rn = 1
 """
 
 
+# Oracle of price_versions for DuckDB over the landed table ``raw_bars``.
+PRICE_VERSIONS_SQL = f"""
+WITH parsed AS (
+  SELECT ticker, TRY_CAST(SUBSTR(bar_ts, 1, 10) AS DATE) AS date, fetched_at,
+         {null_nan('open')} AS open, {null_nan('high')} AS high, {null_nan('low')} AS low, {null_nan('close')} AS close, volume
+  FROM raw_bars
+  WHERE regexp_full_match(SUBSTR(bar_ts, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY ticker, date, fetched_at
+                               ORDER BY open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+                                        close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+  FROM parsed WHERE date IS NOT NULL
+), compared AS (
+  SELECT *, ROW_NUMBER() OVER w AS nth,
+         LAG(open) OVER w IS NOT DISTINCT FROM open AND LAG(high) OVER w IS NOT DISTINCT FROM high
+         AND LAG(low) OVER w IS NOT DISTINCT FROM low AND LAG(close) OVER w IS NOT DISTINCT FROM close
+         AND LAG(volume) OVER w IS NOT DISTINCT FROM volume AS same
+  FROM ranked WHERE rn = 1
+  WINDOW w AS (PARTITION BY ticker, date ORDER BY fetched_at)
+)
+SELECT ticker, date, CAST(ROW_NUMBER() OVER v AS INTEGER) AS version, fetched_at AS valid_from,
+       LEAD(fetched_at) OVER v AS valid_to, open, high, low, close, volume
+FROM compared WHERE nth = 1 OR NOT same
+WINDOW v AS (PARTITION BY ticker, date ORDER BY fetched_at)
+"""
+
+
 def bar_date(bar_ts: str | Column = "bar_ts") -> Column:
     return leading_date(bar_ts)
 
@@ -95,6 +124,30 @@ def ingest_prices(raw: DataFrame) -> DataFrame:
     return latest_bars(parse_bars(raw)).select(*PRICE_COLUMNS)
 
 
+def price_versions(raw: DataFrame) -> DataFrame:
+    """Every version of each daily price with the span of time in which it was valid.
+
+    ``version`` counts from 1; ``valid_to`` is the start of the next version, NULL for the last.  A delivery that
+    repeats the valid values (NULL equals NULL) starts no version, one that returns to earlier values does.
+    """
+    # Both the aggregate and the window run on one shuffle by ticker and date; a day has a handful of deliveries.
+    valid = parse_bars(raw).where(F.col("date").isNotNull()).repartition("ticker", "date")
+    landed = valid.groupBy("ticker", "date", "fetched_at").agg(F.max(F.struct(*_VALUES)).alias("bar"))
+    by_time = Window.partitionBy("ticker", "date").orderBy("fetched_at")
+    changed = landed.withColumn("before", F.lag("bar").over(by_time)).where(~F.col("bar").eqNullSafe(F.col("before")))
+    return changed.select(
+        "ticker", "date", F.row_number().over(by_time).alias("version"), F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(by_time).alias("valid_to"), "bar.*",
+    )
+
+
+def prices_at(versions: DataFrame, instant: dt.datetime) -> DataFrame:
+    """The price table as it was at ``instant``, from ``price_versions``."""
+    at = F.lit(instant)
+    then = versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+    return then.withColumn("adj_close", F.col("close")).select(*PRICE_COLUMNS)
+
+
 def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge two delivery-stamped price tables: per key the row with the later ``fetched_at`` wins.
 

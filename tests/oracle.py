@@ -22,7 +22,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or v is pd.NA:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
         return [_norm(x) for x in v.tolist()]

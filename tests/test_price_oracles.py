@@ -10,6 +10,7 @@ from panelcast.plans import market_jobs as mj
 
 CASES = [
     ("ingest_prices", mj.ingest_prices, mj.PRICES_SQL, ["ticker", "date"]),
+    ("price_versions", mj.price_versions, mj.PRICE_VERSIONS_SQL, ["ticker", "date", "version"]),
     ("upsert_replace", mj.upsert_replace, mj.UPSERT_REPLACE_SQL, ["ticker", "date"]),
     ("panel_coverage", mj.panel_coverage, mj.PANEL_COVERAGE_SQL, ["ticker"]),
     ("series_scan", mj.series_scan, mj.SERIES_SCAN_SQL, ["ticker", "date"]),
