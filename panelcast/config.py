@@ -76,6 +76,17 @@ class DecisionConfig:
     rebalance_days: int = 7
 
 
+@dataclass(frozen=True)
+class BacktestConfig:
+    """Portfolio rules of a replay; ``fee`` and ``slippage`` are shares of the traded value."""
+
+    capital: float = 100_000.0
+    max_positions: int = 10
+    price_age_days: int = 7
+    fee: float = 0.001
+    slippage: float = 0.0005
+
+
 @dataclass(frozen=True)
 class Settings:
     market: MarketConfig = field(default_factory=MarketConfig)
@@ -84,6 +95,7 @@ class Settings:
     folds: FoldConfig = field(default_factory=FoldConfig)
     model: ModelConfig = field(default_factory=ModelConfig)
     decisions: DecisionConfig = field(default_factory=DecisionConfig)
+    backtest: BacktestConfig = field(default_factory=BacktestConfig)
 
 
 DEFAULTS = Settings()

@@ -27,6 +27,7 @@ from panelcast.operators.market import feature_names, market_features
 from panelcast.operators.metrics import fold_metrics
 from panelcast.operators.outlook import outlook
 from panelcast.operators.outlook import outlook_history as outlook_by_month
+from panelcast.operators.outlook import outlook_scorecard as scorecard
 from panelcast.operators.tuning import tune
 from panelcast.operators.walk_forward import WalkForwardResult, fold_rows, kept_features, models_before_tests, split_rows, walk_forward
 from panelcast.plans import inputs, label_jobs
@@ -301,11 +302,7 @@ def generate_outlooks(spark: SparkSession, data_dir: str, as_of: str | None = No
     return read_outlooks(spark, path)
 
 
-def outlook_history(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The outlook as of every month end over the label span, from models that knew no price of their test span.
-
-    It shows what the action and size rules would have said at the time.  A restart with the same ``model_dir`` keeps the folds fitted before.
-    """
+def _past_outlooks(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     data = fold_rows(spark, rows_with_label_end(spark, data_dir), DEFAULTS.folds)
     first, last = data.rows.agg(F.min("date"), F.max("date")).first()
     models = models_before_tests(spark, data, kept_features(data, MARKET), model_dir or storage.new_run_root(spark, "outlook_history"), DEFAULTS.model)
@@ -314,6 +311,19 @@ def outlook_history(spark: SparkSession, data_dir: str, model_dir: str | None =
     return outlook_by_month(market_features(prices, DEFAULTS.market), prices, models, starts, first, last, DEFAULTS.decisions)
 
 
+def outlook_history(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The outlook as of every month end over the label span, from models that knew no price of their test span.
+
+    It shows what the action and size rules would have said at the time.  A restart with the same ``model_dir`` keeps the folds fitted before.
+    """
+    return _past_outlooks(spark, data_dir, model_dir).drop("feature_date")
+
+
+def outlook_scorecard(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Realised returns and wins of the outlooks of ``outlook_history`` per fold window and recommended action."""
+    return scorecard(_past_outlooks(spark, data_dir, model_dir), label_jobs.forward_labels(spark, data_dir))
+
+
 def feature_importances(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """How much each feature counts in the last fold's model: stored beside the model, read back and ranked."""
     if model_path is None:
