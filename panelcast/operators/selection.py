@@ -1,25 +1,22 @@
 """Feature selection: ANOVA F, binned mutual information, importances and their union.
 
-Features are unpivoted to ``(feature, value, label)`` rows and reduced by
-partial aggregates grouped by feature (and class or bin), so the work splits
-across executors however many rows there are; only per-feature statistics
-(bounded by the feature catalogue) are ranked.
+Every pass over the rows covers all features at once and is combined in each
+task before it is shuffled, so no row is made per feature; only per-feature
+statistics (bounded by the feature catalogue) are reshaped and ranked.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.decisions import top_importances
 
 
-def long_features(rows: DataFrame, names: list[str]) -> DataFrame:
-    """(feature, value, label) with one row per input row and feature."""
-    s = F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in names]))
-    return rows.select(F.col("label").cast("int").alias("label"), s.alias("s")).select("s.feature", "s.value", "label")
-
-
 def _rank(df: DataFrame, score: str, k: int | None) -> DataFrame:
     w = Window.orderBy(F.col(score).desc_nulls_last(), "feature")
     ranked = df.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -61,20 +58,39 @@ def select_by_anova(rows: DataFrame, names: list[str], k: int = 10) -> DataFrame
     return _rank(anova_scores(rows, names), "f_score", min(k, len(names)))
 
 
+def _joint_counts(names: list[str], edges: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows per feature, label and bin, added up over its batches; ``label`` is the first column."""
+    width = max(len(e) for e in edges) + 1
+    counts: dict[int, np.ndarray] = {}
+    for batch in batches:
+        labels = batch.column(0).to_numpy(zero_copy_only=False)
+        for n, ends in enumerate(edges):
+            values = batch.column(n + 1).to_numpy(zero_copy_only=False)
+            known = ~np.isnan(values)
+            bins = np.searchsorted(ends, values[known], side="right")
+            for label in np.unique(labels[known]):
+                found = counts.setdefault(int(label), np.zeros((len(names), width), np.int64))
+                found[n] += np.bincount(bins[labels[known] == label], minlength=width)
+    for label, found in counts.items():
+        feature, place = np.nonzero(found)
+        columns = [pa.array(np.array(names, object)[feature], pa.string()), pa.array(np.full(len(place), label), pa.int32()), pa.array(place, pa.int32()), pa.array(found[feature, place])]
+        yield pa.RecordBatch.from_arrays(columns, ["feature", "label", "bin", "n"])
+
+
 def mutual_info_scores(rows: DataFrame, names: list[str], bins: int = 10, rel_error: float = 1e-4) -> DataFrame:
     """Mutual information in nats between each feature's equal-frequency bin and the label.
 
     Bin edges are approximate deciles per feature (``percentile_approx``);
-    a value's bin is the number of distinct edges at or below it.
+    a value's bin is the number of distinct edges at or below it.  Rows without a label don't count.
     """
-    lf = long_features(rows, names).where(F.col("value").isNotNull())
+    values = [F.nanvl(F.col(n).cast("double"), F.lit(None)).alias(n) for n in names]
+    rows = rows.where(F.col("label").isNotNull()).select(F.col("label").cast("int").alias("label"), *values)
+    # One pass finds the edges of all features (a few numbers each), a second one the joint counts.
     probs = [i / bins for i in range(1, bins)]
-    acc = int(round(1.0 / rel_error))
-    edges = lf.groupBy("feature").agg(F.array_distinct(F.percentile_approx("value", probs, acc)).alias("edges"))
-    binned = lf.join(F.broadcast(edges), "feature").select(
-        "feature", "label", F.size(F.filter("edges", lambda e: e <= F.col("value"))).alias("bin")
-    )
-    joint = binned.groupBy("feature", "bin", "label").agg(F.count(F.lit(1)).alias("n_joint"))
+    found = rows.agg(*[F.percentile_approx(n, probs, int(round(1.0 / rel_error))).alias(n) for n in names]).first()
+    edges = [np.unique(np.array(found[n] or [], float)) for n in names]
+    parts = rows.mapInArrow(lambda batches: _joint_counts(names, edges, batches), "feature string, label int, bin int, n long")
+    joint = parts.groupBy("feature", "bin", "label").agg(F.sum("n").alias("n_joint"))
     wf = Window.partitionBy("feature")
     j = joint.select(
         "*",

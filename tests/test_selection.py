@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import bisect
 import math
+import random
+from collections import Counter
 
 from panelcast.operators import selection as sel
 
@@ -45,3 +48,20 @@ def test_mutual_information_ranks_the_signal_first(spark):
     df, _ = _rows(spark)
     ranked = sel.select_by_mutual_info(df, ["signal", "noise", "flat"], k=2).orderBy("rank").collect()
     assert ranked[0]["feature"] == "signal" and len(ranked) == 2
+
+
+def test_mutual_information_matches_direct_computation(spark):
+    rng = random.Random(4)
+    data = [(rng.choice([0, 1, 1, None]), rng.gauss(0, 1), rng.choice([None, float("nan"), 1.0, 2.0]), None) for _ in range(3000)]
+    data = [(y, x + (y or 0), z, w) for y, x, z, w in data]
+    rows = spark.createDataFrame(data, "label int, x double, z double, missing double").repartition(5)
+    got = {r["feature"]: r["mi"] for r in sel.mutual_info_scores(rows, ["x", "z", "missing"]).collect()}
+    assert got.keys() == {"x", "z"}
+    for place, name in enumerate(["x", "z"], start=1):
+        known = [(r[place], r[0]) for r in data if r[0] is not None and r[place] is not None and not math.isnan(r[place])]
+        ordered = sorted(v for v, _ in known)
+        edges = sorted({ordered[math.ceil(len(ordered) * k / 10) - 1] for k in range(1, 10)})
+        cells = [(bisect.bisect_right(edges, v), y) for v, y in known]
+        joint, by_bin, by_label, n = Counter(cells), Counter(b for b, _ in cells), Counter(y for _, y in cells), len(cells)
+        want = sum(c / n * math.log(c * n / (by_bin[b] * by_label[y])) for (b, y), c in joint.items())
+        assert abs(got[name] - want) < 0.002
