@@ -54,15 +54,29 @@ def test_counts_are_exact_and_word_order_is_learnt(spark, texts, monkeypatch, li
 
 def test_probabilities_of_all_dishes_sum_to_one():
     rng = np.random.default_rng(2)
-    cells = np.sort(rng.choice(400, 90, replace=False))
-    mean = lm.sample_contexts(cells, rng.zipf(1.6, 90).clip(max=5000), 20, seed=1)
-    np.testing.assert_allclose(mean.sum(axis=1), 1)
+    n = np.zeros(400, np.int64)
+    n[rng.choice(400, 90, replace=False)] = rng.zipf(1.6, 90).clip(max=5000)
+    context, word = np.divmod(np.arange(400), 20)
+    pairs = lm.Restaurants(context, word, n, np.bincount(context, n), np.zeros(20))
+    parent = lm.sample_parent(np.bincount(word, n > 0).astype(np.int64), np.full(20, 1 / 20))
+    mean = pairs.probabilities(pairs.sample(parent[word], 0.5, seed=1)[1], parent[word], 0.5)[0]
+    np.testing.assert_allclose(np.bincount(context, mean), 1)
     assert mean.min() > 0
     counts, words = np.array([1, 2, 3, 40]), np.array([50, 20, 5, 2])
     rare = lm.sample_rare(counts, words)
     assert rare[:-1] @ words + rare[-1] == pytest.approx(1) and (np.diff(rare[:-1]) > 0).all() and rare[-1] < rare[0]
 
 
+def test_words_that_are_not_frequent_are_contexts_of_their_own(spark, monkeypatch):
+    """In made-up texts every word always has the same follower, so it is all but certain after its own word and rare after another."""
+    monkeypatch.setattr(lm, "CONTEXTS", 3)
+    learnt = [(n, " ".join(f"a{k} b{k}" for k in range(n % 7, 400, 7)), True) for n in range(70)]
+    held = [(100, " ".join(f"a{k} b{k}" for k in range(40)), False), (101, " ".join(f"a{k} b{(k + 1) % 40}" for k in range(40)), False)]
+    got = {r.doc_id: r for r in lm.score_texts(spark.createDataFrame(learnt + held, "doc_id long, text string, learn boolean"), F.col("learn")).collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score)
+    assert got[100].score > got[101].score + 40
+
+
 def test_seating_follows_the_restaurant_process():
     """The mean number of tables equals the sum over all seatings of five customers."""
     elsewhere, base, discount = 7, 0.05, 0.4
