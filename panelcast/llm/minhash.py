@@ -43,6 +43,8 @@ MISS_RATE = 1e-5
 FINE_MINIMA = 1024
 #: Members of a mixed bucket up to which all its pairs are looked at.
 SMALL_BUCKET = 64
+#: Counters that tell common shingles from rare ones.
+COUNTERS = 1 << 19
 
 _rng = np.random.default_rng(20240531)
 _MULTIPLIERS = _rng.integers(0, 2**63, FINE_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,17 +110,21 @@ def _sign(batches: Iterator[pa.RecordBatch], band_size: int) -> Iterator[pa.Reco
 
 
 def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         packed = [_packed(_minima(shingles, FINE_MINIMA)) for shingles in shingle_sets(batch.column(1))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.list_(pa.int64()))], names=["id", "fine"])
 
 
-def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shingles(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
+    """Per counter, the texts with one of its shingles, counted per shingle, and the least and greatest of their components' hashes."""
+    texts, least, greatest = np.zeros(counters, np.int64), np.full(counters, 2**63 - 1), np.full(counters, -(2**63))
     for batch in in_slices(batches, 256):
-        sets = list(shingle_sets(batch.column(1)))
-        rows = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-        ids, components = (batch.column(c).take(pa.array(rows)) for c in (0, 2))
-        yield pa.RecordBatch.from_arrays([ids, components, pa.array(np.concatenate(sets).view(np.int64))], names=["id", "component", "shingle"])
+        for shingles, component in zip(shingle_sets(batch.column(0)), batch.column(1).to_numpy(), strict=True):
+            at, n = np.unique(shingles % np.uint64(counters), return_counts=True)
+            texts[at] += n
+            least[at], greatest[at] = np.minimum(least[at], component), np.maximum(greatest[at], component)
+    used = np.flatnonzero(texts)
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (used, texts[used], least[used], greatest[used])], ["counter", "texts", "c", "d"])
 
 
 def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, percent: int, root: str) -> DataFrame:
@@ -128,21 +134,34 @@ def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, percent: int, r
     n <= m shingles at the threshold p have at least p(n + m) / (1 + p) in common, so the first n - 2pn / (1 + p) + 1 shingles of
     the smaller and the first m - pm + 1 of the larger one meet, and from the first that they share on both are long enough for
     the rest.  What all texts of a family share comes last in that order, and its pairs below the threshold don't meet.
+
+    Any order will do that is the same for all sets.  So shingles are counted together where they share one of ``COUNTERS``, a table
+    that every task can hold; a counter that one component has alone holds only shingles that this component has alone.
     """
-    spark = members.sparkSession
-    id_type = texts.schema["id"].dataType
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("component", id_type), T.StructField("shingle", T.LongType())])
-    listed = texts.join(members.select("id", "component"), "id").select("id", "text", "component").mapInArrow(_list_shingles, schema)
-    listed = persist_and_reload(spark, listed, f"{root}/shingles")
-    shared = listed.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    shared = persist_and_reload(spark, shared.select("shingle", "texts"), f"{root}/shared_shingles")
-    # Of the shingles that only one component has, no pair across components needs more than their number.
-    common = listed.join(shared, "shingle").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
-    sets = common.join(members, "id").withColumn("alone", F.col("n") - F.size("common"))
-    probing = F.floor(F.col("n") * (100 - percent) / 100) + 1 - F.col("alone")
-    rare = sets.where(probing > 0).select("id", "component", "n", "packed", "alone", F.posexplode(F.slice("common", 1, probing.cast("int"))).alias("place", "s"))
-    rare = rare.select("id", "component", "n", "packed", "s.shingle", (F.col("alone") + F.col("place")).alias("place"))
-    rare = persist_and_reload(spark, rare, f"{root}/rare_shingles")
+    spark, counters = members.sparkSession, COUNTERS
+    crowd = persist_and_reload(spark, texts.join(members, "id").select("id", "component", "n", "packed", "text"), f"{root}/crowd")
+    counted = crowd.select("text", F.xxhash64("component").alias("component")).mapInArrow(lambda batches: _count_shingles(batches, counters), "counter long, texts long, c long, d long")
+    counted = counted.groupBy("counter").agg(F.sum("texts").alias("texts"), F.min("c").alias("c"), F.max("d").alias("d")).where("c < d").select("counter", "texts").toArrow()
+    common = np.zeros(counters, np.int64)
+    common[counted["counter"].to_numpy()] = counted["texts"].to_numpy()
+    sent = spark.sparkContext.broadcast(common)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 256):
+            rows, picked, places = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            for row, shingles in enumerate(shingle_sets(batch.column(4))):
+                held = sent.value[shingles % np.uint64(counters)]
+                # Of the shingles that only one component has, no pair across components needs more than their number.
+                place = np.arange(np.sum(held == 0), len(shingles) * (100 - percent) // 100 + 1)
+                picked.append(shingles[np.lexsort((shingles, held))[place]])
+                places.append(place)
+                rows.append(np.full(len(place), row))
+            members = batch.select([0, 1, 2, 3]).take(pa.array(np.concatenate(rows)))
+            yield pa.RecordBatch.from_arrays([*members.columns, pa.array(np.concatenate(picked).view(np.int64)), pa.array(np.concatenate(places))],
+                                             ["id", "component", "n", "packed", "shingle", "place"])
+
+    schema = T.StructType([*crowd.drop("text").schema, T.StructField("shingle", T.LongType()), T.StructField("place", T.LongType())])
+    rare = persist_and_reload(spark, crowd.mapInArrow(pick, schema), f"{root}/rare_shingles")
     one, other = rare.where(F.col("place") <= F.floor(F.col("n") * (100 - percent) / (100 + percent))).alias("one"), rare.alias("other")
     n, m = F.col("one.n"), F.col("other.n")
     enough = (100 + percent) * F.least(n - F.col("one.place"), m - F.col("other.place")) >= percent * (n + m)

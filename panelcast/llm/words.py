@@ -4,7 +4,7 @@ Words are runs of chosen bytes.  Both word definitions in use keep every byte
 from 0x80 up inside words, so UTF-8 text is cut correctly without decoding it.
 A to Z are lower-cased, and each word becomes a 64-bit hash of its bytes: a
 polynomial in an odd base whose word values come from one running sum over the
-batch.  Work is done in pieces of a few megabytes, so memory follows the number
+batch.  Work is done in pieces of a quarter megabyte, so memory follows the number
 of words, not a multiple of the text.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE = 1 << 21
+PIECE = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
 BLANK_SEPARATED = np.ones(256, bool)

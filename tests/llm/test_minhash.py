@@ -5,6 +5,7 @@ import random
 import pytest
 from corpus_texts import ODD_TEXTS, make_docs, sentence
 
+from panelcast.llm import minhash
 from panelcast.llm.components import connected_components
 from panelcast.llm.minhash import band_minima, near_duplicates
 from panelcast.sources.storage import new_run_root
@@ -69,7 +70,9 @@ def family(rng, members, twins):
     return texts + [text.rsplit(" ", 20)[0] + " " + " ".join(f"twin{i}x{k}" for k in range(20)) for i, text in enumerate(texts[:twins])]
 
 
-def test_family_with_a_shared_header(make_docs):
+@pytest.mark.parametrize("counters", [minhash.COUNTERS, 16])
+def test_family_with_a_shared_header(make_docs, monkeypatch, counters):
+    monkeypatch.setattr(minhash, "COUNTERS", counters)
     texts = family(random.Random(3), 250, 30)
     got = near_duplicates(make_docs(texts)).collect()
     expected = components(list(enumerate(texts)))
